@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import analytics, contracts, star
-from salesmart.sources.tables import read_feeds
+from salesmart.operators import (analytics, api, contracts, identity, normalized, quality, runs,
+                                 staging, star)
+from salesmart.sources.tables import read_api_log, read_feeds
 
 
 def _star(spark: SparkSession, folder: str) -> star.Star:
@@ -191,3 +192,134 @@ def approx_line_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.frequent_products(_star(spark, folder).facts)
+
+
+# Normalised store ---------------------------------------------------------
+
+def _store(spark: SparkSession, folder: str) -> dict[str, normalized.LoadResult]:
+    return normalized.load_store(contracts.validated_feeds(read_feeds(spark, folder)))
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder)["customers"].inserted
+
+
+def load_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder)["categories"].inserted
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder)["products"].inserted
+
+
+def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder)["orders"].inserted
+
+
+def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder)["order_lines"].inserted
+
+
+def stock_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.stock_value_by_category(_store(spark, folder)["products"].inserted)
+
+
+# Staging ------------------------------------------------------------------
+
+def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_customers(validate_customers(spark, folder))
+
+
+def stage_products(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_products(validate_products(spark, folder))
+
+
+def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_orders(validate_orders(spark, folder))
+
+
+def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_order_lines(validate_order_lines(spark, folder))
+
+
+def stage_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_comments(api.validate_comments(read_api_log(spark, folder)))
+
+
+# Data quality -------------------------------------------------------------
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_profile(read_feeds(spark, folder))
+
+
+def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_order_lines(validate_order_lines(spark, folder))
+
+
+def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_lines(validate_orders(spark, folder), validate_order_lines(spark, folder))
+
+
+def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_conflicts(contracts.validated_feeds(read_feeds(spark, folder)))
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_constraints(contracts.validated_feeds(read_feeds(spark, folder)))
+
+
+def route_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.route_by_source(read_feeds(spark, folder))
+
+
+def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.pending_batches(contracts.validated_feeds(read_feeds(spark, folder)))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = read_feeds(spark, folder)
+    validated = contracts.validated_feeds(feeds)
+    s = star.build_star(spark, validated)
+    rejected = s.classified.filter("reason IS NOT NULL")
+    return quality.revenue_reconciliation(spark, feeds.order_lines, validated.order_lines,
+                                          s.facts, rejected)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_clusters(_star(spark, folder).dim_customer)
+
+
+# REST records -------------------------------------------------------------
+
+def rest_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return api.rest_fetch_outcomes(read_api_log(spark, folder))
+
+
+def json_records(spark: SparkSession, folder: str) -> DataFrame:
+    return api.json_records(read_api_log(spark, folder))
+
+
+def validate_users(spark: SparkSession, folder: str) -> DataFrame:
+    return api.validate_users(read_api_log(spark, folder))
+
+
+def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return api.validate_posts(read_api_log(spark, folder))
+
+
+def validate_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return api.validate_comments(read_api_log(spark, folder))
+
+
+def api_snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return api.api_snapshot_latest(read_api_log(spark, folder))
+
+
+# Run statistics -----------------------------------------------------------
+
+def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.load_row_counts(read_feeds(spark, folder), read_api_log(spark, folder))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_summary(spark, read_feeds(spark, folder), read_api_log(spark, folder))
