@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (analytics, api, contracts, identity, normalized, quality, runs,
                                  staging, star)
+from salesmart.plans import store as store_plan
+from salesmart.plans import warehouse as warehouse_plan
+from salesmart.session import new_work_dir
 from salesmart.sources.tables import read_api_log, read_feeds
 
 
@@ -44,15 +47,15 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema --------------------------------------------------------------
 
 def dim_category(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_category
+    return _star(spark, folder).dim_category.drop(star.BATCH)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_customer
+    return _star(spark, folder).dim_customer.drop(star.BATCH)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_product
+    return _star(spark, folder).dim_product.drop(star.BATCH)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,3 +326,26 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_summary(spark, read_feeds(spark, folder), read_api_log(spark, folder))
+
+
+# Loads that write tables --------------------------------------------------
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything as one batch into a fresh warehouse below the checkpoint
+    folder and return the per-target report."""
+    path = new_work_dir(spark, "warehouse")
+    return warehouse_plan.warehouse_load(spark, read_feeds(spark, folder), path)
+
+
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival day in order into a fresh warehouse and return the
+    published fact rows with their batch date."""
+    path = new_work_dir(spark, "warehouse")
+    warehouse_plan.incremental_load(spark, read_feeds(spark, folder), path)
+    return warehouse_plan.published_fact(spark, path)
+
+
+def normalized_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the normalised store into a fresh folder and return the per-table report."""
+    path = new_work_dir(spark, "store")
+    return store_plan.normalized_load(spark, read_feeds(spark, folder), path)

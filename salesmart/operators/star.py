@@ -6,6 +6,16 @@ The fact holds every validated order line that reaches a first header with a
 readable in-calendar date, a known customer, a known product and a category;
 every other line is reported with the first reason that applies.
 
+Batches. Every input row carries a ``batch_id`` (one constant for a single
+all-or-nothing load, or the arrival date for a day-by-day load); batch ids sort
+in arrival order, consistent with source order. Loading many batches is
+computed in one set-based pass that gives exactly what loading them one after
+another would give: a dimension row belongs to the batch of its winning row; a
+line sees only the header chosen within its own batch and only dimension rows
+of its own or earlier batches; a line whose (order, product) pair entered the
+fact in an earlier batch is skipped, while repeats within one batch all enter.
+Rows already published by earlier runs (``existing``) count as earlier batches.
+
 Join strategy: the date dimension's size is fixed by its calendar, so it is
 broadcast explicitly. Customers and products grow with the data and are left to
 adaptive execution, which broadcasts them when the runtime size is small and
@@ -16,7 +26,7 @@ tenth of all lines, one customer places a large share of orders).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +36,16 @@ from salesmart.functions.dates import (DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_ST
 from salesmart.functions.numbers import unit_price_from_total
 from salesmart.functions.text import fits, trim_spaces
 from salesmart.operators.first_wins import first_per_key
-from salesmart.operators.keys import with_surrogate_key
+from salesmart.operators.keys import next_key, with_surrogate_key
 from salesmart.sources.tables import RawFeeds
 
 CATEGORY_DESCRIPTION = "Categoría importada desde staging"
 PRODUCT_STATUS = "Activo"
 DEFAULT_SEGMENT = "General"
+BATCH = "batch_id"
+SINGLE_BATCH = "all"
+# Batch id given to rows published by earlier runs; sorts before every real batch id.
+EARLIER = ""
 
 # Reasons a validated line does not reach the fact, in the order they are judged.
 FACT_REASONS = ["no_header", "bad_date", "outside_calendar", "unknown_customer",
@@ -51,6 +65,18 @@ class Calendar:
         return (self.end - self.start).days + 1
 
 
+def with_batch(df: DataFrame, batch: Column | None = None) -> DataFrame:
+    """Tag rows with a batch id (a single constant batch when none is given)."""
+    if BATCH in df.columns and batch is None:
+        return df
+    return df.withColumn(BATCH, (batch if batch is not None else F.lit(SINGLE_BATCH)).cast("string"))
+
+
+def arrival_batch(received_at: str = "received_at") -> Column:
+    """The day-by-day batch id: the calendar date of arrival as yyyy-MM-dd."""
+    return F.date_format(F.col(received_at), "yyyy-MM-dd")
+
+
 def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per calendar day with its year, month, quarter, week and names.
 
@@ -76,32 +102,44 @@ def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     )
 
 
-def category_spellings(products_v: DataFrame) -> DataFrame:
-    """(group key, trimmed spelling) of every validated product with a category."""
+def _new_keys(rows: DataFrame, key: str, existing: DataFrame | None) -> DataFrame:
+    return with_surrogate_key(rows, key, next_key(existing, key))
+
+
+def category_groups(products_v: DataFrame) -> DataFrame:
+    """One row per category group (lower-cased trimmed name) with the batch it
+    first appears in and the smallest trimmed spelling within that batch."""
+    products_v = with_batch(products_v)
     trimmed = trim_spaces(F.col("category"))
-    return (products_v.select(trimmed.alias("spelling"))
-                      .filter(F.col("spelling") != "")
-                      .select(F.lower("spelling").alias("category_lc"), "spelling"))
+    spellings = (products_v.select(trimmed.alias("spelling"), BATCH)
+                 .filter(F.col("spelling") != "")
+                 .select(F.lower("spelling").alias("category_lc"), BATCH, "spelling"))
+    first = F.min(F.struct(F.col(BATCH), F.col("spelling"))).alias("_f")
+    return (spellings.groupBy("category_lc").agg(first)
+            .select("category_lc", F.col("_f.spelling").alias("name"), F.col(f"_f.{BATCH}").alias(BATCH)))
 
 
-def dim_category(products_v: DataFrame) -> DataFrame:
-    """One row per category, merging spellings that differ only in case or outer
-    spaces; the name is the smallest trimmed spelling in code-point order."""
-    groups = (category_spellings(products_v)
-              .groupBy("category_lc").agg(F.min("spelling").alias("name"))
-              .select("name", F.lit(CATEGORY_DESCRIPTION).alias("description")))
-    return with_surrogate_key(groups, "category_key")
+def dim_category(products_v: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """New category rows: spellings that differ only in case or outer spaces are
+    one category, named by the smallest trimmed spelling in code-point order."""
+    groups = category_groups(products_v)
+    if existing is not None:
+        groups = groups.join(existing.select(F.lower("name").alias("category_lc")), "category_lc",
+                             "left_anti")
+    rows = groups.select("name", F.lit(CATEGORY_DESCRIPTION).alias("description"), BATCH)
+    return _new_keys(rows, "category_key", existing)
 
 
 def customer_candidates(customers_v: DataFrame) -> DataFrame:
     """Validated customers shaped as dimension rows, with an ``insertable`` flag
     for the dimension's column widths."""
+    customers_v = with_batch(customers_v)
     full_name = F.concat(trim_spaces(F.col("first_name")), F.lit(" "),
                          trim_spaces(F.col("last_name")))
     segment = F.coalesce(F.col("segment"), F.lit(DEFAULT_SEGMENT))
     shaped = customers_v.select(
         "customer_id", full_name.alias("full_name"), "email", "phone", "city", "country",
-        segment.alias("segment"), "received_at", "source_file", "line_no")
+        segment.alias("segment"), "received_at", "source_file", "line_no", BATCH)
     insertable = (fits(F.col("full_name"), 200) & fits(F.col("email"), 200)
                   & fits(F.col("phone"), 100) & fits(F.col("city"), 100)
                   & fits(F.col("country"), 100) & fits(F.col("segment"), 50))
@@ -112,72 +150,85 @@ DIM_CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "phone", "city", "c
                         "segment", "active"]
 
 
-def dim_customer(customers_v: DataFrame) -> DataFrame:
-    """One row per customer id from its first insertable row."""
+def dim_customer(customers_v: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """New customer rows, one per id, from the id's first insertable row."""
     rows = customer_candidates(customers_v).filter("insertable").drop("insertable")
-    first = first_per_key(rows, ["customer_id"])
-    return with_surrogate_key(first.withColumn("active", F.lit(True)).select(*DIM_CUSTOMER_COLUMNS),
-                              "customer_key")
+    if existing is not None:
+        rows = rows.join(existing.select("customer_id"), "customer_id", "left_anti")
+    first = first_per_key(rows, ["customer_id"]).withColumn("active", F.lit(True))
+    return _new_keys(first.select(*DIM_CUSTOMER_COLUMNS, BATCH), "customer_key", existing)
 
 
 def product_candidates(products_v: DataFrame) -> DataFrame:
     """Validated products shaped as dimension rows, with an ``insertable`` flag."""
+    products_v = with_batch(products_v)
     shaped = products_v.select(
         "product_id", trim_spaces(F.col("product_name")).alias("name"),
         trim_spaces(F.col("category")).alias("category"), "price",
-        "received_at", "source_file", "line_no")
+        "received_at", "source_file", "line_no", BATCH)
     return shaped.withColumn("insertable", fits(F.col("name"), 200) & fits(F.col("category"), 100))
 
 
 DIM_PRODUCT_COLUMNS = ["product_id", "name", "category", "price", "status"]
 
 
-def dim_product(products_v: DataFrame) -> DataFrame:
-    """One row per product id from its first insertable row; stock is not kept."""
+def dim_product(products_v: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """New product rows, one per id, from the id's first insertable row; stock is
+    not kept."""
     rows = product_candidates(products_v).filter("insertable").drop("insertable")
-    first = first_per_key(rows, ["product_id"])
-    return with_surrogate_key(first.withColumn("status", F.lit(PRODUCT_STATUS))
-                                   .select(*DIM_PRODUCT_COLUMNS), "product_key")
+    if existing is not None:
+        rows = rows.join(existing.select("product_id"), "product_id", "left_anti")
+    first = first_per_key(rows, ["product_id"]).withColumn("status", F.lit(PRODUCT_STATUS))
+    return _new_keys(first.select(*DIM_PRODUCT_COLUMNS, BATCH), "product_key", existing)
 
 
 def order_headers(orders_v: DataFrame) -> DataFrame:
-    """The first validated header of every order in source order."""
-    return first_per_key(orders_v, ["order_id"]).select(
-        "order_id", "customer_id", "order_date", "status",
+    """The first validated header of every order within each batch, in source order."""
+    return first_per_key(with_batch(orders_v), ["order_id", BATCH]).select(
+        "order_id", BATCH, "customer_id", "order_date", "status",
         F.col("received_at").alias("header_received_at"))
 
 
-def product_categories(dim_product_df: DataFrame, dim_category_df: DataFrame) -> DataFrame:
-    """product_id → the dim_category name its lower-cased category names (null if none)."""
-    names = dim_category_df.select(F.lower("name").alias("category_lc"),
-                                   F.col("name").alias("category_name"))
-    return (dim_product_df.select("product_id", F.lower("category").alias("category_lc"))
-                          .join(names, "category_lc", "left")
-                          .select("product_id", "category_name"))
-
-
-def classify_lines(lines_v: DataFrame, headers: DataFrame, dim_customer_df: DataFrame,
-                   product_cats: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """Every validated line with its fact columns and ``reason`` (null for fact rows)."""
-    known_customers = dim_customer_df.select("customer_id", F.lit(True).alias("known_customer"))
-    sale_date = parse_iso_date(F.col("order_date"))
-    heads = (headers.join(known_customers, "customer_id", "left")
-                    .select("order_id", F.col("customer_id").alias("header_customer_id"),
-                            "status", sale_date.alias("sale_date"), "known_customer",
-                            F.lit(True).alias("has_header")))
-    products = product_cats.select("product_id", "category_name",
-                                   F.lit(True).alias("known_product"))
-    joined = (lines_v.join(heads, "order_id", "left")
-                     .join(products, "product_id", "left"))
+def _as_of(df: DataFrame, *cols: str, batch_alias: str) -> DataFrame:
+    return df.select(*cols, F.col(BATCH).alias(batch_alias))
+
+
+def classify_lines(lines_v: DataFrame, headers: DataFrame, customers: DataFrame,
+                   products: DataFrame, categories: DataFrame, calendar: Calendar = Calendar(),
+                   loaded_pairs: DataFrame | None = None, many_batches: bool = False) -> DataFrame:
+    """Every validated line with its fact columns and its ``outcome``.
+
+    ``customers``, ``products`` and ``categories`` are the full dimensions
+    (earlier rows with batch id '' and this run's rows with their batch).
+    ``outcome`` is 'fact', 'skipped' (its pair is already in the fact) or
+    'rejected', in which case ``reason`` says why.
+    """
+    lines_v = with_batch(lines_v)
+    cust = _as_of(customers, "customer_id", batch_alias="customer_batch")
+    heads = (headers.join(cust, "customer_id", "left")
+             .select("order_id", BATCH, F.col("customer_id").alias("header_customer_id"), "status",
+                     parse_iso_date(F.col("order_date")).alias("sale_date"), "customer_batch",
+                     F.lit(True).alias("has_header")))
+    cats = categories.select(F.lower("name").alias("category_lc"), F.col("name").alias("category_name"),
+                             F.col(BATCH).alias("category_batch"))
+    prods = (products.select("product_id", F.lower("category").alias("category_lc"),
+                             F.col(BATCH).alias("product_batch"))
+             .join(cats, "category_lc", "left").drop("category_lc"))
+    joined = (lines_v.join(heads, ["order_id", BATCH], "left")
+                     .join(prods, "product_id", "left"))
+    batch = F.col(BATCH)
     reason = (F.when(F.col("has_header").isNull(), F.lit("no_header"))
                .when(F.col("sale_date").isNull(), F.lit("bad_date"))
                .when(~calendar.contains(F.col("sale_date")), F.lit("outside_calendar"))
-               .when(F.col("known_customer").isNull(), F.lit("unknown_customer"))
-               .when(F.col("known_product").isNull(), F.lit("unknown_product"))
-               .when(F.col("category_name").isNull(), F.lit("no_category")))
+               .when(F.col("customer_batch").isNull() | (F.col("customer_batch") > batch),
+                     F.lit("unknown_customer"))
+               .when(F.col("product_batch").isNull() | (F.col("product_batch") > batch),
+                     F.lit("unknown_product"))
+               .when(F.col("category_name").isNull() | (F.col("category_batch") > batch),
+                     F.lit("no_category")))
     unit_price = F.coalesce(F.col("unit_price"),
                             unit_price_from_total(F.col("total_price"), F.col("quantity")))
-    return joined.select(
+    classified = joined.select(
         "order_id",
         F.col("header_customer_id").alias("customer_id"),
         "product_id",
@@ -190,8 +241,22 @@ def classify_lines(lines_v: DataFrame, headers: DataFrame, dim_customer_df: Data
         "source_file",
         "line_no",
         "received_at",
+        BATCH,
         reason.alias("reason"),
     )
+    skipped = F.lit(False)
+    if loaded_pairs is not None:
+        done = loaded_pairs.select("order_id", "product_id").distinct().withColumn("_loaded", F.lit(True))
+        classified = classified.join(done, ["order_id", "product_id"], "left")
+        skipped = skipped | F.col("_loaded").isNotNull()
+    if many_batches:
+        first = (classified.filter(F.col("reason").isNull())
+                 .groupBy("order_id", "product_id").agg(F.min(BATCH).alias("_first_batch")))
+        classified = classified.join(first, ["order_id", "product_id"], "left")
+        skipped = skipped | (F.col(BATCH) > F.col("_first_batch"))
+    outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+                .when(skipped, F.lit("skipped")).otherwise(F.lit("fact")))
+    return classified.withColumn("outcome", outcome).drop("_loaded", "_first_batch")
 
 
 FACT_COLUMNS = ["order_id", "customer_id", "product_id", "date_key", "category", "quantity",
@@ -199,49 +264,68 @@ FACT_COLUMNS = ["order_id", "customer_id", "product_id", "date_key", "category",
 
 
 def fact_rows(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    return classified.filter(F.col("outcome") == "fact").select(*FACT_COLUMNS, BATCH)
 
 
-def fact_sales(classified: DataFrame) -> DataFrame:
+def fact_sales(classified: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Accepted lines with a unique fact key; repeated lines all enter."""
-    return with_surrogate_key(fact_rows(classified), "fact_key")
+    return with_surrogate_key(fact_rows(classified), "fact_key", next_key(existing, "fact_key"))
 
 
 def fact_rejections(classified: DataFrame) -> DataFrame:
     """Validated lines left out of the fact, with the first reason."""
-    return (classified.filter(F.col("reason").isNotNull())
+    return (classified.filter(F.col("outcome") == "rejected")
                       .select("order_id", "product_id", "source_file", "line_no", "reason"))
 
 
 @dataclass(frozen=True)
 class Star:
-    """The star schema as lazily computed DataFrames."""
+    """The star schema of one load as lazily computed DataFrames."""
 
     dim_date: DataFrame
     dim_category: DataFrame
     dim_customer: DataFrame
     dim_product: DataFrame
     classified: DataFrame
+    existing_fact: DataFrame | None = field(default=None)
 
     @property
     def fact_sales(self) -> DataFrame:
-        return fact_sales(self.classified)
+        return fact_sales(self.classified, self.existing_fact).drop(BATCH)
 
     @property
     def facts(self) -> DataFrame:
         """Fact rows without the surrogate key, for aggregations."""
-        return fact_rows(self.classified)
+        return fact_rows(self.classified).drop(BATCH)
 
     @property
     def fact_rejections(self) -> DataFrame:
         return fact_rejections(self.classified)
 
 
-def build_star(spark: SparkSession, validated: RawFeeds, calendar: Calendar = Calendar()) -> Star:
-    """Build the whole star from validated feeds into an empty warehouse."""
-    categories = dim_category(validated.products)
-    customers = dim_customer(validated.customers)
-    products = dim_product(validated.products)
-    classified = classify_lines(validated.order_lines, order_headers(validated.orders),
-                                customers, product_categories(products, categories), calendar)
-    return Star(dim_date(spark, calendar), categories, customers, products, classified)
+def _full(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Published rows (as the earliest batch) together with this run's new rows."""
+    if existing is None:
+        return new
+    return existing.withColumn(BATCH, F.lit(EARLIER)).select(*new.columns).unionByName(new)
+
+
+def build_star(spark: SparkSession, validated: RawFeeds, calendar: Calendar = Calendar(),
+               existing: dict[str, DataFrame] | None = None, many_batches: bool = False) -> Star:
+    """Build the star's new rows from validated feeds.
+
+    ``existing`` holds the published dim_category, dim_customer, dim_product and
+    fact_sales tables of earlier runs (absent for an empty warehouse); the
+    returned dimensions contain only new rows.
+    """
+    existing = existing or {}
+    categories = dim_category(validated.products, existing.get("dim_category"))
+    customers = dim_customer(validated.customers, existing.get("dim_customer"))
+    products = dim_product(validated.products, existing.get("dim_product"))
+    fact = existing.get("fact_sales")
+    classified = classify_lines(
+        validated.order_lines, order_headers(validated.orders),
+        _full(existing.get("dim_customer"), customers), _full(existing.get("dim_product"), products),
+        _full(existing.get("dim_category"), categories), calendar,
+        loaded_pairs=fact, many_batches=many_batches)
+    return Star(dim_date(spark, calendar), categories, customers, products, classified, fact)
