@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (analytics, api, contracts, identity, normalized, quality, runs,
                                  staging, star)
+from salesmart.plans import exports
 from salesmart.plans import store as store_plan
 from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
-from salesmart.sources.tables import read_api_log, read_feeds
+from salesmart.sources import sql
+from salesmart.sources.tables import API_TABLE, RAW_TABLES, read_api_log, read_feeds
 
 
 def _star(spark: SparkSession, folder: str) -> star.Star:
@@ -349,3 +351,42 @@ def normalized_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the normalised store into a fresh folder and return the per-table report."""
     path = new_work_dir(spark, "store")
     return store_plan.normalized_load(spark, read_feeds(spark, folder), path)
+
+
+# Exports and sources ------------------------------------------------------
+
+def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write JSON snapshots of validated CSV records per source file into a fresh
+    folder and return the snapshot names with their record counts."""
+    path = new_work_dir(spark, "snapshots")
+    return exports.snapshot_export(spark, read_feeds(spark, folder), read_api_log(spark, folder), path)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write validated customers as CSV into a fresh folder and read them back."""
+    path = new_work_dir(spark, "csv-export")
+    return exports.csv_export(spark, validate_customers(spark, folder), path)
+
+
+def api_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and snapshot the REST records, stage comments, report per endpoint."""
+    path = new_work_dir(spark, "api")
+    return exports.api_ingest(spark, read_api_log(spark, folder), path)
+
+
+# Named read-only queries over the raw tables, run by ``sql_scan``.
+RAW_TABLE_QUERIES = {
+    "customers_by_country": "SELECT country, count(*) AS rows FROM raw_customers GROUP BY country",
+    "orders_by_status": "SELECT status, count(*) AS rows FROM raw_orders GROUP BY status",
+    "lines_by_file": "SELECT source_file, count(*) AS rows, min(received_at) AS received_at "
+                     "FROM raw_order_lines GROUP BY source_file",
+    "responses_by_endpoint": "SELECT endpoint, status AS http_status, count(*) AS rows "
+                             "FROM api_responses GROUP BY endpoint, status",
+}
+
+
+def sql_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the named read-only queries over the raw tables, tagging rows by query."""
+    for table in [*RAW_TABLES.values(), API_TABLE]:
+        spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").createOrReplaceTempView(table)
+    return sql.sql_scan(spark, RAW_TABLE_QUERIES)
