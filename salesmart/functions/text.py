@@ -13,11 +13,15 @@ WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+WHITESPACE_CHARS = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space of any kind (a character-set trim,
+    no regular expression)."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def trim_spaces(col: Column) -> Column:

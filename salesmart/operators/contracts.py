@@ -1,11 +1,5 @@
 """Feed contracts for the four CSV feeds.
 
-Each contract is a list of rules ``(column, parsed value, passes)``. A row is
-accepted when every rule passes; otherwise it is rejected with the sorted list
-of failing column names. Checking is one projection: parsing, rule evaluation
-and the reason list all run inside whole-stage code generation, and the
-accepted and rejected outputs together hold every input row exactly once.
-
 Customers: customer_id integer > 0; first_name and last_name at least one
 character (untrimmed); email, phone, city, country present, may be empty;
 segment optional. Products: product_id integer > 0; product_name non-empty;
@@ -14,97 +8,151 @@ Orders: order_id and customer_id integers > 0; order_date and status present
 but unchecked. Order lines: order_id, product_id integers > 0; quantity integer
 > 0; total_price money >= 0 as decimal(12,2); unit_price null or money >= 0 as
 decimal(10,2).
+
+A row is accepted when every rule passes; otherwise it is rejected with the
+sorted list of failing column names, so accepted and rejected rows together
+hold every input row exactly once. Checking is three stacked projections that
+stay in one code-generated stage: strip every numeric field once, parse it
+once, then derive the rule flags and the reason list from the parsed values.
+Keeping the layers apart stops the optimizer from inlining the regular
+expressions into every place that uses a parsed value.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-from salesmart.functions.numbers import (money_at_least_zero, parse_int, parse_integer,
-                                         parse_money)
+from salesmart.functions.numbers import INTEGER_PATTERN, MONEY_PATTERN
+from salesmart.functions.text import strip_ws
 from salesmart.sources.tables import LINEAGE, RawFeeds
 
 FEEDS = ["customers", "products", "orders", "order_lines"]
 
-Rule = tuple[str, Column, Column]
-
-
-def _present(name: str) -> Rule:
-    col = F.col(name)
-    return name, col, col.isNotNull()
-
-
-def _non_empty(name: str) -> Rule:
-    col = F.col(name)
-    return name, col, F.length(col) >= 1
-
-
-def _positive_id(name: str) -> Rule:
-    value = parse_integer(F.col(name))
-    return name, value, value > 0
-
-
-def rules(feed: str) -> list[Rule]:
-    """The rules of a feed, in output column order."""
-    if feed == "customers":
-        return [
-            _positive_id("customer_id"),
-            _non_empty("first_name"),
-            _non_empty("last_name"),
-            _present("email"),
-            _present("phone"),
-            _present("city"),
-            _present("country"),
-            ("segment", F.col("segment"), F.lit(True)),
-        ]
-    if feed == "products":
-        stock = parse_int(F.col("stock"))
-        return [
-            _positive_id("product_id"),
-            _non_empty("product_name"),
-            _present("category"),
-            ("price", parse_money(F.col("price"), 10), money_at_least_zero(F.col("price"), 10)),
-            ("stock", stock, stock >= 0),
-        ]
-    if feed == "orders":
-        return [
-            _positive_id("order_id"),
-            _positive_id("customer_id"),
-            _present("order_date"),
-            _present("status"),
-        ]
-    if feed == "order_lines":
-        quantity = parse_int(F.col("quantity"))
-        unit = F.col("unit_price")
-        return [
-            _positive_id("order_id"),
-            _positive_id("product_id"),
-            ("quantity", quantity, quantity > 0),
-            ("total_price", parse_money(F.col("total_price"), 12),
-             money_at_least_zero(F.col("total_price"), 12)),
-            ("unit_price", parse_money(unit, 10), unit.isNull() | money_at_least_zero(unit, 10)),
-        ]
-    raise ValueError(f"unknown feed {feed!r}")
-
-
-def failing_columns(feed: str) -> Column:
-    """Sorted names of the columns whose rule fails; empty when the row passes."""
-    checks = sorted((name, ok) for name, _, ok in rules(feed))
-    return F.array_compact(F.array(*[
-        F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks
-    ]))
-
-
-def check(df: DataFrame, feed: str) -> DataFrame:
-    """Parsed contract columns, lineage and the ``reasons`` array of every row."""
-    return df.select(*[value.alias(name) for name, value, _ in rules(feed)], *LINEAGE,
-                     failing_columns(feed).alias("reasons"))
+
+@dataclass(frozen=True)
+class Field:
+    """One contract column: ``kind`` is id (integer > 0), int (integer with a
+    lower bound), money (decimal with a lower bound of zero), text (non-empty),
+    present (not null), or optional (anything)."""
+
+    name: str
+    kind: str
+    precision: int = 0
+    minimum: int = 0
+    optional: bool = False
+
+
+CONTRACTS = {
+    "customers": [Field("customer_id", "id"), Field("first_name", "text"), Field("last_name", "text"),
+                  Field("email", "present"), Field("phone", "present"), Field("city", "present"),
+                  Field("country", "present"), Field("segment", "optional")],
+    "products": [Field("product_id", "id"), Field("product_name", "text"), Field("category", "present"),
+                 Field("price", "money", precision=10), Field("stock", "int", minimum=0)],
+    "orders": [Field("order_id", "id"), Field("customer_id", "id"), Field("order_date", "present"),
+               Field("status", "present")],
+    "order_lines": [Field("order_id", "id"), Field("product_id", "id"), Field("quantity", "int", minimum=1),
+                    Field("total_price", "money", precision=12),
+                    Field("unit_price", "money", precision=10, optional=True)],
+}
+
+NUMERIC = ("id", "int", "money")
+
+
+def _stripped(f: Field) -> str:
+    return f"_t_{f.name}"
+
+
+def _negative(f: Field) -> str:
+    return f"_neg_{f.name}"
+
+
+def _ok(f: Field) -> str:
+    return f"_ok_{f.name}"
+
+
+def _parse(f: Field) -> list[Column]:
+    """Parsed value (and the money sign flag) from the stripped text."""
+    t = F.col(_stripped(f))
+    if f.kind in ("id", "int"):
+        target = LongType() if f.kind == "id" else IntegerType()
+        digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
+        return [F.when(t.rlike(INTEGER_PATTERN), digits.try_cast(target)).alias(f.name)]
+    if f.kind == "money":
+        value = F.when(t.rlike(MONEY_PATTERN), t.try_cast(DecimalType(f.precision, 2)))
+        mantissa = F.regexp_extract(t, r"^[+-]?([0-9.]*)", 1)
+        negative = t.startswith("-") & mantissa.rlike("[1-9]")
+        return [value.alias(f.name), negative.alias(_negative(f))]
+    return [F.col(f.name)]
+
+
+def _passes(f: Field) -> Column:
+    value = F.col(f.name)
+    if f.kind == "id":
+        ok = value > 0
+    elif f.kind == "int":
+        ok = value >= f.minimum
+    elif f.kind == "money":
+        ok = value.isNotNull() & ~F.col(_negative(f))
+    elif f.kind == "text":
+        ok = F.length(value) >= 1
+    elif f.kind == "present":
+        ok = value.isNotNull()
+    else:
+        ok = F.lit(True)
+    if f.optional:
+        ok = F.col(_stripped(f)).isNull() | ok
+    return F.coalesce(ok, F.lit(False))
+
+
+def check(df: DataFrame, feed: str, keep_raw: bool = False, keep_flags: bool = False) -> DataFrame:
+    """Parsed contract columns, lineage, and ``reasons`` for every row.
+
+    ``keep_raw`` adds the original text of every field as ``raw_<name>``;
+    ``keep_flags`` adds one ``_ok_<name>`` flag per field. Columns that are not
+    part of the contract (for example a batch id) are carried through.
+    """
+    fields = CONTRACTS[feed]
+    names = [f.name for f in fields]
+    extra = [c for c in df.columns if c not in names]
+    numeric = [f for f in fields if f.kind in NUMERIC]
+    raw = [F.col(n).alias(f"raw_{n}") for n in names] if keep_raw else []
+    stripped = df.select(*df.columns, *[strip_ws(F.col(f.name)).alias(_stripped(f)) for f in numeric], *raw)
+    parsed_cols = [c for f in fields for c in _parse(f)]
+    keep = [f"raw_{n}" for n in names] if keep_raw else []
+    parsed = stripped.select(*parsed_cols, *extra, *[_stripped(f) for f in fields if f.optional], *keep)
+    flags = [_passes(f).alias(_ok(f)) for f in fields]
+    flagged = parsed.select(*names, *extra, *keep, *flags)
+    reasons = F.array_compact(F.array(*[F.when(~F.col(_ok(f)), F.lit(f.name))
+                                        for f in sorted(fields, key=lambda f: f.name)]))
+    out = flagged.select(*names, *extra, *keep, *([_ok(f) for f in fields] if keep_flags else []),
+                         reasons.alias("reasons"))
+    return out
+
+
+def rules(feed: str) -> list[Field]:
+    return CONTRACTS[feed]
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds.
+
+    Written as an explode of a zero- or one-element array instead of a filter: a
+    filter would be pushed below the parsing projections with every parsing
+    expression inlined into its condition, and the parsing would run twice.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    kept = df.select(F.explode(F.when(condition, F.array(row))).alias("_row"))
+    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def validate(df: DataFrame, feed: str) -> DataFrame:
     """Rows that pass every rule, with parsed values; repeated rows are kept."""
-    return check(df, feed).filter(F.size("reasons") == 0).drop("reasons")
+    checked = check(df, feed)
+    return keep_where(checked, F.size("reasons") == 0).drop("reasons")
 
 
 def validate_customers(df: DataFrame) -> DataFrame:
@@ -125,9 +173,12 @@ def validate_order_lines(df: DataFrame) -> DataFrame:
 
 def quarantine(df: DataFrame, feed: str) -> DataFrame:
     """Failing rows with every original field, the feed name and the reasons."""
-    return (df.withColumn("reasons", failing_columns(feed))
-              .filter(F.size("reasons") > 0)
-              .withColumn("feed", F.lit(feed)))
+    names = [f.name for f in CONTRACTS[feed]]
+    checked = check(df, feed, keep_raw=True)
+    checked = keep_where(checked, F.size("reasons") > 0)
+    extra = [c for c in df.columns if c not in names]
+    return checked.select(*[F.col(f"raw_{n}").alias(n) for n in names], *extra, "reasons",
+                          F.lit(feed).alias("feed"))
 
 
 def rejected_rows(feeds: RawFeeds) -> DataFrame:
@@ -143,3 +194,7 @@ def rejected_rows(feeds: RawFeeds) -> DataFrame:
 def validated_feeds(feeds: RawFeeds) -> RawFeeds:
     """The accepted rows of each feed."""
     return RawFeeds(**{feed: validate(feeds.feed(feed), feed) for feed in FEEDS})
+
+
+__all__ = ["FEEDS", "CONTRACTS", "Field", "LINEAGE", "check", "validate", "quarantine", "rejected_rows",
+           "validated_feeds", "rules"]

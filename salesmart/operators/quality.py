@@ -39,15 +39,14 @@ def data_quality_profile(feeds: RawFeeds) -> DataFrame:
     """
     profiles = []
     for feed in contracts.FEEDS:
-        df = feeds.feed(feed)
-        checks = {name: ok for name, _, ok in contracts.rules(feed)}
+        checked = contracts.check(feeds.feed(feed), feed, keep_raw=True, keep_flags=True)
         cells = []
-        for name in RAW_COLUMNS[feed]:
-            value = F.col(name)
-            ok = checks.get(name, F.lit(True))
-            failing = value.isNotNull() & ~F.coalesce(ok, F.lit(False))
-            cells.append(F.struct(F.lit(name).alias("column"), value.alias("value"),
+        for field in contracts.rules(feed):
+            value = F.col(f"raw_{field.name}")
+            failing = value.isNotNull() & ~F.col(f"_ok_{field.name}")
+            cells.append(F.struct(F.lit(field.name).alias("column"), value.alias("value"),
                                   failing.alias("failing")))
+        df = checked
         long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
         per_value = long.groupBy("column", "value").agg(
             F.count(F.lit(1)).alias("n"), F.count_if("failing").alias("fails"))

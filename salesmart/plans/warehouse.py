@@ -118,7 +118,7 @@ def _intake(wh: Warehouse, feeds: RawFeeds, batch, loaded_at: dt.datetime,
         raw = star.with_batch(feeds.feed(feed), batch)
         if keep_batches is not None:
             raw = raw.filter(F.col(BATCH).isin(keep_batches))
-        checked = _checked_with_batch(raw, feed)
+        checked = contracts.check(raw, feed)
         wh.write(checked.filter(F.size("reasons") == 0).drop("reasons"), f"validated/{feed}", run_id)
         wh.write(contracts.quarantine(raw, feed), f"quarantine/{feed}", run_id)
     validated = RawFeeds(**{f: wh.of_run(f"validated/{f}", run_id) for f in contracts.FEEDS})
@@ -127,12 +127,6 @@ def _intake(wh: Warehouse, feeds: RawFeeds, batch, loaded_at: dt.datetime,
     return validated
 
 
-def _checked_with_batch(raw: DataFrame, feed: str) -> DataFrame:
-    rules = contracts.rules(feed)
-    return raw.select(*[value.alias(name) for name, value, _ in rules], "source_file", "line_no",
-                      "received_at", BATCH, contracts.failing_columns(feed).alias("reasons"))
-
-
 DIMENSIONS = ["dim_category", "dim_customer", "dim_product"]
 
 
