@@ -27,10 +27,10 @@ def normalized_load(spark: SparkSession, feeds: RawFeeds, path: str,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = new_run_id()
     validated = contracts.validated_feeds(feeds)
-    for feed in contracts.FEEDS:
-        wh.write(validated.feed(feed).withColumn(BATCH, F.lit(run_id)), f"store_input/{feed}", run_id)
-    read_back = RawFeeds(**{f: wh.of_run(f"store_input/{f}", run_id).drop(BATCH)
-                            for f in contracts.FEEDS})
+    read_back = RawFeeds(**{
+        feed: wh.write(validated.feed(feed).withColumn(BATCH, F.lit(run_id)), f"store_input/{feed}",
+                       run_id).drop(BATCH)
+        for feed in contracts.FEEDS})
     results = store_results(wh, read_back, run_id)
     report = normalized.store_report(spark, results)
     report = spark.createDataFrame(report.collect(), report.schema)

@@ -85,15 +85,22 @@ class Warehouse:
             return None
         return df.filter(F.col(RUN).isin(runs)).drop(RUN)
 
-    def of_run(self, table: str, run_id: str) -> DataFrame:
-        """Rows this run wrote to a table (not yet published)."""
-        return self.read(table).filter(F.col(RUN) == run_id).drop(RUN)
-
-    def write(self, df: DataFrame, table: str, run_id: str, *partitions: str) -> None:
-        """Write a run's rows, replacing only that run's partition."""
+    def of_run(self, table: str, run_id: str, like: DataFrame | None = None) -> DataFrame:
+        """Rows this run wrote to a table (not yet published); empty with the
+        schema of ``like`` when the run wrote no rows there."""
+        df = self.read(table)
+        if df is None or RUN not in df.columns:
+            if like is None:
+                raise ValueError(f"table {table} has no rows")
+            return self.spark.createDataFrame([], like.schema)
+        return df.filter(F.col(RUN) == run_id).drop(RUN)
+
+    def write(self, df: DataFrame, table: str, run_id: str, *partitions: str) -> DataFrame:
+        """Write a run's rows, replacing only that run's partition; return them read back."""
         (df.withColumn(RUN, F.lit(run_id)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(RUN, *partitions).parquet(self.location(table)))
+        return self.of_run(table, run_id, like=df)
 
     def log(self, batches: list[str], run_id: str, kind: str, loaded_at: dt.datetime) -> None:
         rows = [(b, run_id, kind, loaded_at) for b in batches]
@@ -114,14 +121,16 @@ def _stage(validated: RawFeeds, loaded_at: dt.datetime) -> dict[str, DataFrame]:
 def _intake(wh: Warehouse, feeds: RawFeeds, batch, loaded_at: dt.datetime,
             keep_batches: list[str] | None, run_id: str) -> RawFeeds:
     """Validate, quarantine and stage the feeds; return the validated rows read back."""
+    validated = {}
     for feed in contracts.FEEDS:
         raw = star.with_batch(feeds.feed(feed), batch)
         if keep_batches is not None:
             raw = raw.filter(F.col(BATCH).isin(keep_batches))
         checked = contracts.check(raw, feed)
-        wh.write(checked.filter(F.size("reasons") == 0).drop("reasons"), f"validated/{feed}", run_id)
+        accepted = contracts.keep_where(checked, F.size("reasons") == 0).drop("reasons")
+        validated[feed] = wh.write(accepted, f"validated/{feed}", run_id)
         wh.write(contracts.quarantine(raw, feed), f"quarantine/{feed}", run_id)
-    validated = RawFeeds(**{f: wh.of_run(f"validated/{f}", run_id) for f in contracts.FEEDS})
+    validated = RawFeeds(**validated)
     for feed, df in _stage(validated, loaded_at).items():
         wh.write(df, f"staging/stg_{feed}", run_id)
     return validated
@@ -139,20 +148,15 @@ def _load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calend
     existing = {name: wh.published(name) for name in DIMENSIONS + ["fact_sales"]}
     existing = {k: v for k, v in existing.items() if v is not None}
     delta = star.build_star(spark, validated, calendar, existing, many_batches=many_batches)
-    wh.write(delta.dim_category, "dim_category", run_id)
-    wh.write(delta.dim_customer, "dim_customer", run_id)
-    wh.write(delta.dim_product, "dim_product", run_id)
-    new_dims = {name: wh.of_run(name, run_id) for name in DIMENSIONS}
+    new_dims = {name: wh.write(getattr(delta, name), name, run_id) for name in DIMENSIONS}
     full = {name: star._full(existing.get(name), new_dims[name]) for name in DIMENSIONS}
     classified = star.classify_lines(
         validated.order_lines, star.order_headers(validated.orders), full["dim_customer"],
         full["dim_product"], full["dim_category"], calendar, loaded_pairs=existing.get("fact_sales"),
         many_batches=many_batches)
-    wh.write(classified, "line_outcomes", run_id, "outcome")
-    outcomes = wh.of_run("line_outcomes", run_id)
-    fact = star.fact_sales(outcomes, existing.get("fact_sales"))
-    wh.write(fact, "fact_sales", run_id)
-    return {**new_dims, "line_outcomes": outcomes, "fact_sales": wh.of_run("fact_sales", run_id)}
+    outcomes = wh.write(classified, "line_outcomes", run_id, "outcome")
+    fact = wh.write(star.fact_sales(outcomes, existing.get("fact_sales")), "fact_sales", run_id)
+    return {**new_dims, "line_outcomes": outcomes, "fact_sales": fact}
 
 
 def _count(df: DataFrame, condition=None):
