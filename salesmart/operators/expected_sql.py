@@ -324,3 +324,133 @@ GROUP BY a.date, a.revenue ORDER BY a.date""")
 FREQUENT_PRODUCTS = with_star("""
 SELECT product_id, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM facts) AS share
 FROM facts GROUP BY product_id HAVING CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM facts) >= 0.01""")
+
+_UNIT = ("CAST(CAST((CAST(total_price * 100 AS BIGINT) * 2 + quantity) // (2 * quantity) AS DECIMAL(18,0)) "
+         "* 0.01 AS DECIMAL(10,2))")
+
+STAGE_CUSTOMERS = with_validated("""
+SELECT CAST(customer_id AS VARCHAR) AS customer_id, first_name, last_name, email, phone, city, country,
+       coalesce(segment, 'General') AS segment, 'CSV' AS source, source_file, line_no
+FROM v_customers""")
+
+STAGE_PRODUCTS = with_validated("""
+SELECT CAST(product_id AS VARCHAR) AS product_id, product_name AS name, category,
+       CAST(price AS VARCHAR) AS price, CAST(stock AS VARCHAR) AS stock, 'CSV' AS source, source_file, line_no
+FROM v_products""")
+
+STAGE_ORDERS = with_validated("""
+SELECT CAST(order_id AS VARCHAR) AS order_id, CAST(customer_id AS VARCHAR) AS customer_id, order_date, status,
+       'CSV' AS source, source_file, line_no
+FROM v_orders""")
+
+STAGE_ORDER_LINES = with_validated(f"""
+SELECT CAST(order_id AS VARCHAR) AS order_id, CAST(product_id AS VARCHAR) AS product_id,
+       CAST(quantity AS VARCHAR) AS quantity, CAST(coalesce(unit_price, {_UNIT}) AS VARCHAR) AS unit_price,
+       CAST(total_price AS VARCHAR) AS line_total, 'CSV' AS source, source_file, line_no
+FROM v_order_lines""")
+
+STORE = VALIDATED + f""",
+s_customers AS (
+  SELECT customer_id, first_name, last_name, email, phone, city, country,
+         coalesce(segment, 'General') AS segment, true AS active FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {SOURCE_ORDER}) AS rn FROM v_customers
+    WHERE length(first_name) <= 100 AND length(last_name) <= 100 AND length(city) <= 100
+      AND length(country) <= 100 AND length(email) <= 200 AND length(phone) <= 50
+      AND coalesce(length(segment), 0) <= 50)
+  WHERE rn = 1
+),
+s_categories AS (
+  SELECT lower({_strip('category')}) AS name_lc, min({_strip('category')}) AS name
+  FROM v_products WHERE {_strip('category')} <> '' GROUP BY 1
+),
+s_products AS (
+  SELECT product_id, name, category, price, stock, 'Activo' AS status FROM (
+    SELECT p.product_id, p.product_name AS name, c.name AS category, p.price, p.stock,
+           row_number() OVER (PARTITION BY p.product_id ORDER BY p.received_at, p.source_file, p.line_no) AS rn
+    FROM v_products p JOIN s_categories c ON c.name_lc = lower({_strip('p.category')})
+    WHERE length(p.product_name) <= 200)
+  WHERE rn = 1
+),
+s_orders AS (
+  SELECT order_id, customer_id, order_date, status FROM (
+    SELECT o.order_id, o.customer_id, {_iso_date('o.order_date')} AS order_date, o.status,
+           row_number() OVER (PARTITION BY o.order_id ORDER BY o.received_at, o.source_file, o.line_no) AS rn
+    FROM v_orders o JOIN s_customers c ON c.customer_id = o.customer_id
+    WHERE {_iso_date('o.order_date')} IS NOT NULL AND length(o.status) <= 50)
+  WHERE rn = 1
+),
+s_order_lines AS (
+  SELECT order_id, product_id, quantity, unit_price, line_total FROM (
+    SELECT l.order_id, l.product_id, l.quantity, {_UNIT.replace('total_price', 'l.total_price').replace('quantity', 'l.quantity')} AS unit_price,
+           l.total_price AS line_total,
+           row_number() OVER (PARTITION BY l.order_id, l.product_id
+                              ORDER BY l.received_at, l.source_file, l.line_no) AS rn
+    FROM v_order_lines l
+    WHERE l.order_id IN (SELECT order_id FROM s_orders) AND l.product_id IN (SELECT product_id FROM s_products))
+  WHERE rn = 1
+)"""
+
+
+def with_store(select: str) -> str:
+    return f"WITH {STORE}\n{select}"
+
+
+LOAD_CUSTOMERS = with_store("SELECT * FROM s_customers")
+LOAD_PRODUCTS = with_store("SELECT * FROM s_products")
+LOAD_ORDERS = with_store("SELECT * FROM s_orders")
+LOAD_ORDER_LINES = with_store("SELECT * FROM s_order_lines")
+STOCK_VALUE_BY_CATEGORY = with_store("""
+SELECT category, count(*) AS products, CAST(sum(stock) AS BIGINT) AS stock_units,
+       CAST(sum(price * stock) AS DECIMAL(22,2)) AS stock_value
+FROM s_products GROUP BY category ORDER BY stock_value DESC, category""")
+
+REPEATED_ORDER_LINES = with_validated("""
+SELECT order_id, product_id, count(*) AS rows,
+       count(*) - count(DISTINCT (source_file, line_no)) AS exact_repeats,
+       count(DISTINCT source_file) AS files, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total_price) AS DECIMAL(22,2)) AS amount
+FROM v_order_lines GROUP BY order_id, product_id HAVING count(*) >= 2""")
+
+LATE_LINES = with_validated(f"""
+, h AS (
+  SELECT order_id, CAST(received_at AS DATE) AS header_day FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {SOURCE_ORDER}) AS rn FROM v_orders)
+  WHERE rn = 1)
+SELECT l.order_id, l.product_id, l.source_file, l.line_no,
+       CAST(date_diff('day', h.header_day, CAST(l.received_at AS DATE)) AS INTEGER) AS lag_days
+FROM v_order_lines l JOIN h USING (order_id)
+WHERE CAST(l.received_at AS DATE) <> h.header_day""")
+
+ROUTE_BY_SOURCE = """
+SELECT source_file,
+       CASE WHEN contains(lower(source_file), 'customer') THEN 'customer'
+            WHEN contains(lower(source_file), 'product') THEN 'product'
+            WHEN contains(lower(source_file), 'order_detail') THEN 'order_detail'
+            WHEN contains(lower(source_file), 'order') THEN 'order'
+            ELSE 'unknown' END AS route,
+       count(*) AS rows
+FROM (SELECT source_file FROM raw_customers UNION ALL SELECT source_file FROM raw_products
+      UNION ALL SELECT source_file FROM raw_orders UNION ALL SELECT source_file FROM raw_order_lines)
+GROUP BY source_file"""
+
+PENDING_BATCHES = with_validated("""
+, tagged AS (
+  SELECT CAST(received_at AS DATE) AS batch_date, 1 AS c, 0 AS p, 0 AS o, 0 AS l FROM v_customers
+  UNION ALL SELECT CAST(received_at AS DATE), 0, 1, 0, 0 FROM v_products
+  UNION ALL SELECT CAST(received_at AS DATE), 0, 0, 1, 0 FROM v_orders
+  UNION ALL SELECT CAST(received_at AS DATE), 0, 0, 0, 1 FROM v_order_lines)
+SELECT batch_date, CAST(sum(c) AS BIGINT) AS customers, CAST(sum(p) AS BIGINT) AS products,
+       CAST(sum(o) AS BIGINT) AS orders, CAST(sum(l) AS BIGINT) AS order_lines
+FROM tagged GROUP BY batch_date""")
+
+REVENUE_RECONCILIATION = with_star("""
+SELECT 'read' AS stage, (SELECT count(*) FROM raw_order_lines) AS lines, CAST(NULL AS DECIMAL(22,2)) AS revenue
+UNION ALL SELECT 'valid', count(*), CAST(sum(total_price) AS DECIMAL(22,2)) FROM v_order_lines
+UNION ALL SELECT 'fact', count(*), CAST(sum(line_total) AS DECIMAL(22,2)) FROM facts
+UNION ALL SELECT 'rejected', count(*), CAST(sum(line_total) AS DECIMAL(22,2)) FROM classified WHERE reason IS NOT NULL""")
+
+REST_FETCH_OUTCOMES = """
+SELECT fetch_id, min(endpoint) AS endpoint, CAST(count(*) AS INTEGER) AS attempts,
+       coalesce(bool_or(status = 200), false) AS ok, arg_max(status, attempt) AS final_status,
+       min(CASE WHEN status = 200 THEN response_id END) AS response_id
+FROM api_responses GROUP BY fetch_id"""

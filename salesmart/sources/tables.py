@@ -47,13 +47,15 @@ class RawFeeds:
 
 def _read(spark: SparkSession, folder: str, table: str, columns: list[str]) -> DataFrame:
     """Read a table's columns. A table stored as fewer splits than the cluster has
-    cores (one file with one row group gives one task) is spread round-robin
-    first, because parsing and validation are CPU-bound narrow steps that would
-    otherwise run in that single task; well-split tables are left as they are."""
+    cores (one file with one row group gives one task) is first spread by a hash
+    of its row identity, because parsing and validation are CPU-bound narrow
+    steps that would otherwise run in that single task; well-split tables are
+    left as they are."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*columns)
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        identity = [c for c in ("source_file", "line_no", "response_id") if c in columns] or columns[:1]
+        df = df.repartition(cores, *identity)
     return df
 
 

@@ -115,3 +115,16 @@ def test_star_tables_match_sql_apart_from_keys(spark, medium, name):
     con = duckdb_connection(medium)
     df = getattr(jobs, name)(spark, medium)
     assert diff(df.drop(df.columns[0]), con, getattr(expected_sql, name.upper())) == []
+
+
+OTHER_ORACLES = [
+    "stage_customers", "stage_products", "stage_orders", "stage_order_lines", "load_customers",
+    "load_products", "load_orders", "load_order_lines", "stock_value_by_category", "repeated_order_lines",
+    "late_lines", "route_by_source", "pending_batches", "revenue_reconciliation", "rest_fetch_outcomes",
+]
+
+
+@pytest.mark.parametrize("name", OTHER_ORACLES)
+def test_load_and_report_queries_match_sql(spark, small, name):
+    con = duckdb_connection(small)
+    assert diff(getattr(jobs, name)(spark, small), con, getattr(expected_sql, name.upper())) == []
