@@ -103,6 +103,11 @@ def sales_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sales_by_day_type(s.facts, s.dim_date)
 
 
+def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return analytics.sales_by_weekday(s.facts, s.dim_date)
+
+
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return analytics.monthly_kpis(s.facts, s.dim_date)

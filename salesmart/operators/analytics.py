@@ -135,6 +135,13 @@ def sales_by_day_type(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
             .agg(_lines(), _revenue()))
 
 
+def sales_by_weekday(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Lines, units and revenue per day of the week, Sunday (1) to Saturday (7)."""
+    out = (_dated(facts, dim_date, "weekday", "day_name").groupBy("weekday", "day_name")
+           .agg(_lines(), _units(), _revenue()))
+    return out.orderBy("weekday")
+
+
 def monthly_kpis(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     out = (_dated(facts, dim_date, "year", "month", "month_name")
            .groupBy("year", "month", "month_name").agg(_lines(), _units(), _revenue()))

@@ -454,3 +454,7 @@ SELECT fetch_id, min(endpoint) AS endpoint, CAST(count(*) AS INTEGER) AS attempt
        coalesce(bool_or(status = 200), false) AS ok, arg_max(status, attempt) AS final_status,
        min(CASE WHEN status = 200 THEN response_id END) AS response_id
 FROM api_responses GROUP BY fetch_id"""
+
+SALES_BY_WEEKDAY = with_star(f"""
+SELECT d.weekday, d.day_name, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {_REV} AS revenue
+FROM facts f JOIN d_date d USING (date_key) GROUP BY d.weekday, d.day_name ORDER BY d.weekday""")

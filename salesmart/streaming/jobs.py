@@ -36,7 +36,7 @@ from salesmart.functions.dates import parse_iso_date
 from salesmart.operators import contracts, staging
 from salesmart.operators.first_wins import SOURCE_ORDER
 from salesmart.session import ship_package
-from salesmart.sources.tables import LINEAGE, RAW_COLUMNS
+from salesmart.sources.tables import RAW_COLUMNS
 from salesmart.streaming.common import (EPOCH, file_stream, read_table, run_available,
                                         use_rocksdb_state, write_epoch)
 
@@ -131,14 +131,6 @@ def current_orders(spark: SparkSession, out: str) -> DataFrame:
 
 JOIN_WINDOW = dt.timedelta(days=30)
 
-EVENT_SCHEMA = StructType([
-    StructField("order_id", LongType()), StructField("kind", StringType()),
-    StructField("received_at", TimestampType()), StructField("source_file", StringType()),
-    StructField("line_no", IntegerType()), StructField("order_date", StringType()),
-    StructField("date_ok", BooleanType()), StructField("quantity", IntegerType()),
-    StructField("total_price", DecimalType(12, 2)),
-])
-
 JOINED_SCHEMA = StructType([
     StructField("order_date", StringType()), StructField("source_file", StringType()),
     StructField("line_no", IntegerType()), StructField("quantity", IntegerType()),

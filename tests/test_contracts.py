@@ -67,8 +67,10 @@ def test_validation_matches_sql(spark, medium):
         assert diff(contracts.validate(feeds.feed(feed), feed), con, sql) == []
 
 
-def test_check_is_one_projection(spark, small):
-    plan = contracts.check(read_feeds(spark, small).order_lines, "order_lines")._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+def test_validation_adds_no_shuffle_and_no_python(spark, small):
+    lines = spark.read.parquet(f"{small}/raw_order_lines.parquet")
+    for df in [contracts.validate(lines, "order_lines"), contracts.quarantine(lines, "order_lines")]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+        assert "WholeStageCodegen" in plan or "*(" in plan
     assert F is not None

@@ -100,7 +100,7 @@ KPI_ORACLES = [
     "quarterly_kpis", "top_products_with_price", "sales_by_country", "sales_by_segment",
     "order_status_summary", "monthly_order_value", "monthly_revenue_growth", "customer_cohorts",
     "customer_rfm", "top_customers_per_country", "category_share_by_month", "product_price_realization",
-    "weekly_sales", "rolling_revenue_28d", "frequent_products", "fact_rejections",
+    "weekly_sales", "rolling_revenue_28d", "frequent_products", "fact_rejections", "sales_by_weekday",
 ]
 
 
