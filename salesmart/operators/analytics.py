@@ -299,18 +299,22 @@ def rolling_revenue_28d(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """
     daily = (_dated(facts, dim_date, "date").groupBy("date")
              .agg(F.sum("line_total").alias("_day_revenue"), F.count(F.lit(1)).alias("_day_lines")))
-    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    days = dim_date.select("date").filter((F.col("date") >= lo) & (F.col("date") <= hi))
-    filled = days.join(daily, "date", "left").select(
+    filled = dim_date.select("date").join(daily, "date", "left").select(
         "date",
         F.coalesce("_day_revenue", F.lit(0)).cast(REVENUE).alias("revenue"),
         F.coalesce("_day_lines", F.lit(0)).cast("bigint").alias("_day_lines"),
         F.unix_date("date").alias("_day"))
     window = Window.orderBy("_day").rangeBetween(-27, 0)
+    # Lines sold on or before / on or after each day: both positive between the
+    # first and the last sale date, so the calendar is trimmed in the same pass.
+    before = F.sum("_day_lines").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0))
+    after = F.sum("_day_lines").over(Window.orderBy("_day").rowsBetween(0, Window.unboundedFollowing))
     return (filled.select("date", "revenue",
                           F.sum("revenue").over(window).cast(REVENUE).alias("revenue_28d"),
-                          F.sum("_day_lines").over(window).cast("bigint").alias("lines_28d"))
+                          F.sum("_day_lines").over(window).cast("bigint").alias("lines_28d"),
+                          before.alias("_before"), after.alias("_after"))
+                  .filter((F.col("_before") > 0) & (F.col("_after") > 0))
+                  .drop("_before", "_after")
                   .orderBy("date"))
 
 
