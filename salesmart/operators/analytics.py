@@ -234,10 +234,16 @@ def customer_cohorts(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def customer_rfm(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value per customer with sales."""
+    """Recency, frequency and monetary value per customer with sales.
+
+    Recency counts days back from the latest sale date of all customers. The
+    per-customer rows are checkpointed first (one row per customer, far fewer
+    than the fact), so that latest date and the output read them instead of
+    each evaluating the fact again.
+    """
     per = (_dated(facts, dim_date, "date").groupBy("customer_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count_distinct("order_id").alias("orders"), _lines(), _revenue()))
+        F.count_distinct("order_id").alias("orders"), _lines(), _revenue())).checkpoint()
     latest = per.select(F.max("last_date")).scalar()
     return per.select("customer_id", "first_date", "last_date",
                       F.datediff(latest, F.col("last_date")).cast("int").alias("recency_days"),

@@ -28,6 +28,7 @@ def feeds(spark: SparkSession, customers=(), products=(), orders=(), order_lines
 
 
 def customer(cid="1", first="Ann", last="Lee", **kw) -> dict:
+    # A made-up customer; the address and phone number are reserved test values.
     row = {"customer_id": cid, "first_name": first, "last_name": last, "email": "ann@example.test",
            "phone": "555-0100", "city": "Lima", "country": "Perú", "segment": "Consumer"}
     row.update(kw)
