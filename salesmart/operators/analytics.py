@@ -348,11 +348,12 @@ def approx_line_total_quantiles(facts: DataFrame, accuracy: int = 100_000) -> Da
 def frequent_products(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products with at least ``min_share`` of fact lines, with their share.
 
-    One aggregation pass (map-side combined) gives exact per-product counts; the
-    total is a scalar subquery, so the shares are exact.
+    One aggregation pass (map-side combined) gives exact per-product counts,
+    checkpointed once (one row per product); the total is the sum of those
+    counts, so the shares are exact and the fact is evaluated only once.
     """
-    total = facts.select(F.count(F.lit(1))).scalar()
-    per = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    per = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = per.select(F.sum("_n")).scalar()
     share = (F.col("_n").cast("double") / total.cast("double"))
     return per.select("product_id", share.alias("share")).filter(F.col("share") >= min_share)
 
