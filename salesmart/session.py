@@ -78,8 +78,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors for its Python-side operators.
 
-    The package is zipped once per application into the shared checkpoint
-    folder and distributed with ``addPyFile``.
+    The package is zipped once per application; ``addPyFile`` copies the archive
+    from the driver to every executor, also to those that start later.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -87,12 +87,11 @@ def ship_package(spark: SparkSession) -> None:
     import salesmart
 
     package_dir = os.path.dirname(os.path.abspath(salesmart.__file__))
-    target = new_work_dir(spark, "pyfiles")
-    archive = os.path.join(target, "salesmart.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="salesmart-"), "salesmart.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
