@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import jaccard_join, mixing, packing, personal_data, quality, secret_scan, token_files, url_filter
+from salesmart.llm import jaccard_join, mixing, packing, personal_data, quality, secret_scan, token_files, token_lengths, url_filter
 from salesmart.llm.token_ids import default_tokenizer
 from salesmart.session import new_work_dir
 
@@ -75,3 +75,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow each page's URL, and by which rule."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return url_filter.judge_urls(pages, URL_RULES, [(host, False) for host in BLOCKED_HOSTS])
+
+
+def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by encoded length, with the totals for each length as a context limit."""
+    return token_lengths.context_totals(token_lengths.length_histogram(read_documents(spark, folder), default_tokenizer()))

@@ -118,7 +118,7 @@ class WordEncoder:
             ids, ends = np.insert(ids, ends[1:], np.uint32(end_id)), ends + np.arange(len(ends))
         return ids, ends
 
-    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def encode_slices(self, texts: pa.Array, end_id: int | None = END_ID) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``encode`` for slices of about ``SLICE_BYTES``, each with its first text's index."""
         for first, _, offsets in text_slices(texts, SLICE_BYTES):
-            yield first, *self.encode(texts.slice(first, len(offsets) - 1))
+            yield first, *self.encode(texts.slice(first, len(offsets) - 1), end_id)
