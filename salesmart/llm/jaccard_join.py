@@ -214,18 +214,21 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     ship_package(spark)
     folder = new_work_dir(spark, "jaccard-join")
     sets = _sets(docs, size, similarity, f"{folder}/sets")
-    # Equal sets share a node, so copies meet in the aggregates and cost no pairs.
-    keys = sets.select(F.explode("keys").alias("key"), "node", "point")
+    # Equal sets share a node, for which its first document stands.
+    firsts = _written(spark, sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), f"{folder}/firsts")
+    nodes = _written(spark, sets.join(firsts, ["node", "doc_id"], "left_semi").select("node", "point", "keys"), f"{folder}/nodes")
+    keys = nodes.select(F.explode("keys").alias("key"), "node")
     blocks = _written(spark, keys.groupBy("key").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("low < high").select(
         "key", F.ceil(F.col("n") / MAX_POINTS).alias("parts")), f"{folder}/blocks")
-    members = _written(spark, keys.join(blocks, "key").dropDuplicates(["key", "node"]), f"{folder}/members")
-    firsts = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    firsts = _written(spark, firsts, f"{folder}/firsts")
+    members = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/keys")
+    points_of = nodes.select("node", "point").dropDuplicates(["node"])
+    members = _written(spark, members.join(points_of, "node"), f"{folder}/members")
     wanted = firsts.join(members.select("node").distinct(), "node")
     texts = _written(spark, docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"]), f"{folder}/texts")
 
-    links, roots = spark.createDataFrame([], "a long, b long"), None
+    links = tested = spark.createDataFrame([], "a long, b long")
+    roots = None
     for turn, most in enumerate(PARTNERS):
         if roots is None:
             rows = members.withColumn("root", F.col("node"))
@@ -243,7 +246,9 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
             rows = rows.withColumn("part", F.explode(others))
         else:
             rows = rows.withColumn("part", own)
-        found = _written(spark, _search(rows, similarity, most), f"{folder}/pairs-{turn}")
+        found = _search(rows, similarity, most).join(tested, ["a", "b"], "left_anti")
+        found = _written(spark, found, f"{folder}/pairs-{turn}")
+        tested = tested.unionByName(found)
         new = _written(spark, _verify(found, texts, size, similarity), f"{folder}/links-{turn}")
         links = links.unionByName(new)
         roots = connected_components(links)
