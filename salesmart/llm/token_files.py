@@ -9,7 +9,8 @@ end, so a document is a range of the shard's symbols.
 
 A shard is a row of a Parquet table with these columns:
 
-- ``part``, ``shard``: place in the order of documents; ``n_ids``: ids in the shard
+- ``part``, ``shard``: place in the order of documents; ``n_ids``: ids in the shard;
+  ``ids_before``: ids in the part's earlier shards
 - ``doc_ids``: its documents; ``doc_symbols``, ``doc_tokens``: number of symbols
   and of ids of each
 - ``symbols``: the compressed documents, unsigned 32-bit little-endian or, while all
@@ -36,7 +37,7 @@ RULES_PER_ROUND = 3000
 MIN_PAIR_COUNT = 16
 
 SHARD_SCHEMA = (
-    "part int, shard int, n_ids long, doc_ids array<long>, doc_symbols array<long>, doc_tokens array<long>, "
+    "part int, shard int, ids_before long, n_ids long, doc_ids array<long>, doc_symbols array<long>, doc_tokens array<long>, "
     "symbol_bytes int, symbols binary, first_rule long, rules binary, rule_lengths binary")
 
 
@@ -147,12 +148,12 @@ def rule_lengths(first_rule: int, pairs: np.ndarray) -> np.ndarray:
         lengths = new
 
 
-def _shard_row(part: int, shard: int, doc_ids: list, ids: np.ndarray, ends: np.ndarray) -> dict:
+def _shard_row(part: int, shard: int, before: int, doc_ids: list, ids: np.ndarray, ends: np.ndarray) -> dict:
     symbols, symbol_ends, pairs = compress(ids, ends)
     first = int(ids.max()) + 1 if len(ids) else 0
     small = first + len(pairs) <= 1 << 16
     return {
-        "part": part, "shard": shard, "n_ids": len(ids), "doc_ids": doc_ids,
+        "part": part, "shard": shard, "ids_before": before, "n_ids": len(ids), "doc_ids": doc_ids,
         "doc_symbols": np.diff(symbol_ends, prepend=0), "doc_tokens": np.diff(ends, prepend=0),
         "symbol_bytes": 2 if small else 4, "symbols": symbols.astype("<u2" if small else "<u4").tobytes(),
         "first_rule": first, "rules": pairs.astype("<u4").tobytes(),
@@ -160,7 +161,7 @@ def _shard_row(part: int, shard: int, doc_ids: list, ids: np.ndarray, ends: np.n
 
 
 _ARROW_SHARDS = pa.schema([
-    ("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+    ("part", pa.int32()), ("shard", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("doc_symbols", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("symbol_bytes", pa.int32()),
     ("symbols", pa.binary()), ("first_rule", pa.int64()), ("rules", pa.binary()), ("rule_lengths", pa.binary())])
 
@@ -177,12 +178,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, shard = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, shard, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         doc_ids, parts, lengths, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
-                [_shard_row(part, shard, doc_ids, np.concatenate(parts), np.cumsum(lengths))], _ARROW_SHARDS)
+                [_shard_row(part, shard, before, doc_ids, np.concatenate(parts), np.cumsum(lengths))], _ARROW_SHARDS)
 
         for batch in batches:
             names = batch.column(0).to_pylist()
@@ -197,6 +198,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     done = to
                     if held >= SHARD_IDS or done < len(starts) - 1:
                         yield row()
+                        before += held
                         shard, doc_ids, parts, lengths, held = shard + 1, [], [], [], 0
         if doc_ids:
             yield row()
@@ -213,13 +215,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_package(spark)
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    # One row per written partition; their number doesn't depend on the documents' sizes.
+    # One small row per written partition, however many documents there are.
     totals = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
-    in_part = Window.partitionBy("part").orderBy("shard")
-    starts = shards.select("part", "shard", (F.sum("n_ids").over(in_part) - F.col("n_ids")).alias("shard_start"))
-    starts = starts.join(before, "part").select(
-        "part", "shard", (F.col("part_start") + F.col("shard_start")).alias("shard_start"))
+    parts = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,14 +231,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(n)])
                 yield pa.RecordBatch.from_arrays([
                     row["doc_ids"].values, pa.array([row["part"].as_py()] * len(n), pa.int32()),
-                    pa.array([row["shard"].as_py()] * len(n), pa.int32()), pa.array(ends[:-1]), pa.array(n),
+                    pa.array(ends[:-1] + row["ids_before"].as_py()), pa.array(n),
                     pa.Array.from_buffers(pa.binary(), len(n), [
                         None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])],
-                    ["doc_id", "part", "shard", "in_shard", "n_tokens", "ids"])
+                    ["doc_id", "part", "in_part", "n_tokens", "ids"])
 
-    decoded = shards.mapInArrow(documents, "doc_id long, part int, shard int, in_shard long, n_tokens long, ids binary")
-    return decoded.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
+    decoded = shards.mapInArrow(documents, "doc_id long, part int, in_part long, n_tokens long, ids binary")
+    return decoded.join(F.broadcast(parts), "part").select(
+        "doc_id", (F.col("part_start") + F.col("in_part")).alias("start"), "n_tokens", "ids")
 
 
 def read_document(shard: dict, index: int) -> np.ndarray:
