@@ -21,7 +21,7 @@ from salesmart.session import new_work_dir, ship_package
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SYMBOLS = b"#*$%&|<>"
-MAX_LABELLED = 50_000
+MAX_LABELLED = 20_000
 TREES, TREE_ROWS = 100, 256
 GOOD_COST = 20
 
@@ -186,8 +186,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     counts = spark.read.parquet(path).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
     marks = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # The hash thins the rows out before they are ordered, so that tasks don't each send as many as are wanted in all.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    marks = marks.filter(place < 1_000_000 * 1.5 * max_labelled / max(labels.count(), 1))
     known = counts.filter(~F.col("base_failed")).join(marks, "doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(max_labelled).select(*COUNTS, "quality").toPandas()
+        place, "doc_id", *COUNTS).limit(max_labelled).select(*COUNTS, "quality").toPandas()
     rows, good = features({c: known[c].to_numpy() for c in COUNTS}), known["quality"].to_numpy() == 1
     if good.sum() < 2:
         return counts.select("doc_id", *COUNTS, "base_failed", F.lit(None).cast("double").alias("score"),
