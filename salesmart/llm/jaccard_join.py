@@ -29,7 +29,7 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.words import Hasher, is_space, lower_ascii, mix, shingle_set, text_slices
 from salesmart.session import new_work_dir, ship_package
 
-AXES = 16
+AXES = 64
 LEAF = 16
 MAX_POINTS = 2048
 PARTNERS = (1, 4, None)
@@ -52,15 +52,16 @@ def set_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
         return np.empty(0, np.uint64)
     bounds = size_classes(similarity, largest)
     own, partner = np.searchsorted(bounds, [n, largest])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
     keys = []
     for level in range(own, partner + 1):
         # Linked sets of up to this size have fewer differences than groups.
-        groups = int(2 * bounds[level] * (1 - similarity) / (1 + similarity) + 1e-9) + 1
-        edges = (np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups))
-        total = np.concatenate([[0], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)]).astype(np.uint64)
-        content = np.diff(total[np.concatenate([[0], np.searchsorted(shingles, edges), [n]])])
-        keys.append(mix(content + mix(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32))))
-    return np.concatenate(keys)
+        differences = int(2 * bounds[level] * (1 - similarity) / (1 + similarity) + 1e-9)
+        groups = differences + 1
+        edges = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)
+        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
+        keys.append(mix(np.diff(total[cuts]) + mix(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32))))
+    return np.concatenate(keys) >> np.uint64(16)
 
 
 def points(shingles: np.ndarray) -> np.ndarray:
@@ -116,7 +117,7 @@ def search_block(nodes: np.ndarray, rows: np.ndarray, roots: np.ndarray, similar
 
 
 def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame:
-    """Write and read back each document's set size, set hash (``node``), point and keys."""
+    """Write and read back each document's set size, set hash, point and keys."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
@@ -124,14 +125,14 @@ def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame
                 data = lower_ascii(data)
                 words = hasher.runs(data, documents, is_space(data))
                 sets = [shingle_set(words.hash[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
-                nodes = mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64))
+                hashes = mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(nodes.view(np.int64)), pa.array([points(s).astype("<u4").tobytes() for s in sets], pa.binary()),
+                    pa.array(hashes.view(np.int64)), pa.array([points(s).astype("<u4").tobytes() for s in sets], pa.binary()),
                     pa.array([set_keys(s, similarity).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "point", "keys"])
+                    ["doc_id", "n_shingles", "set_hash", "point", "keys"])
 
-    schema = "doc_id long, n_shingles long, node long, point binary, keys array<long>"
+    schema = "doc_id long, n_shingles long, set_hash long, point binary, keys array<long>"
     docs.select("doc_id", "text").mapInArrow(convert, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
@@ -208,24 +209,27 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     Case is ignored for A-Z. A document with fewer words than ``size`` has one shingle, the
     whole sequence; null texts and those without words have none and link to nothing.
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of the
-    group. Repeated rows are linked; other columns are ignored; an empty table gives no rows.
+    group. Rows that share a doc_id are linked; other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "jaccard-join")
     sets = _sets(docs, size, similarity, f"{folder}/sets")
-    # Equal sets share a node, for which its first document stands.
-    firsts = _written(spark, sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), f"{folder}/firsts")
-    nodes = _written(spark, sets.join(firsts, ["node", "doc_id"], "left_semi").select("node", "point", "keys"), f"{folder}/nodes")
+    # Of equal sets, the first document stands for all; its doc_id is the node that is linked.
+    sizes = _written(spark, sets.select("doc_id", "n_shingles", "set_hash"), f"{folder}/sizes")
+    firsts = sizes.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
+    firsts = _written(spark, firsts, f"{folder}/firsts")
+    nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "point", "keys")
+    nodes = _written(spark, nodes, f"{folder}/nodes")
     keys = nodes.select(F.explode("keys").alias("key"), "node")
     blocks = _written(spark, keys.groupBy("key").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("low < high").select(
         "key", F.ceil(F.col("n") / MAX_POINTS).alias("parts")), f"{folder}/blocks")
     members = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/keys")
-    points_of = nodes.select("node", "point").dropDuplicates(["node"])
-    members = _written(spark, members.join(points_of, "node"), f"{folder}/members")
-    wanted = firsts.join(members.select("node").distinct(), "node")
-    texts = _written(spark, docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"]), f"{folder}/texts")
+    members = _written(spark, members.join(nodes.select("node", "point").dropDuplicates(["node"]), "node"), f"{folder}/members")
+    wanted = members.select("node").distinct()
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
+    texts = _written(spark, texts, f"{folder}/texts")
 
     links = tested = spark.createDataFrame([], "a long, b long")
     roots = None
@@ -252,11 +256,11 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
         new = _written(spark, _verify(found, texts, size, similarity), f"{folder}/links-{turn}")
         links = links.unionByName(new)
         roots = connected_components(links)
-    groups = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = _written(spark, groups.groupBy("root").agg(F.min("doc_id").alias("component_id")), f"{folder}/names")
-    groups = _written(spark, groups.join(names, "root").select("node", "component_id"), f"{folder}/groups")
-    return sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node")).join(
-        groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = firsts.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "set_hash", F.coalesce("root", "doc_id").alias("component_id"))
+    groups = _written(spark, groups, f"{folder}/groups")
+    return sizes.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_hash")).alias("set_hash")).join(
+        groups, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
