@@ -5,15 +5,17 @@ threshold; groups follow links. No pair that links is lost:
 
 1. The hash range of shingles is cut into more groups than linked sets can have
    differences, so two linked sets agree wholly in at least one group. The contents of
-   that group are a key that brings the two together.
+   that group are a key that brings the two together. There are some groups to spare, so
+   that agreeing in empty groups alone is not enough; only sets with more empty groups than
+   that have keys for them.
 2. Within a key, every set is a point: its number of shingles in each of ``AXES`` hash
    groups. Two sets share at most the sum of their coordinates' minima. An R-tree over the
    points bounds this overlap for whole boxes and finds the points that may link.
 3. Pairs that survive are verified on their shingle sets.
 
-A dense group of near copies needs few of its links. The first searches return only each
-point's best partners; later ones only pairs that are still apart; the last returns all of
-these, so the result doesn't depend on the earlier limits.
+A dense group of near copies needs few of its links. The first search returns only each
+point's best earlier partner; the second returns all pairs that are then still apart, so
+the result doesn't depend on the first one's choice.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from salesmart.session import new_work_dir, ship_package
 AXES = 64
 LEAF = 16
 MAX_POINTS = 2048
-PARTNERS = (1, 4, None)
+PARTNERS = (1, None)
 SALTS = 32
 
 
@@ -57,10 +59,13 @@ def set_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     for level in range(own, partner + 1):
         # Linked sets of up to this size have fewer differences than groups.
         differences = int(2 * bounds[level] * (1 - similarity) / (1 + similarity) + 1e-9)
-        groups = differences + 1
+        spare = 1 + differences // 16
+        groups = differences + 1 + spare
         edges = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
-        keys.append(mix(np.diff(total[cuts]) + mix(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32))))
+        content = mix(np.diff(total[cuts]) + mix(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32)))
+        filled = np.diff(cuts) > 0
+        keys.append(content[filled] if groups - filled.sum() <= spare else content)
     return np.concatenate(keys) >> np.uint64(16)
 
 
@@ -200,6 +205,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
+    # Spark deletes the shuffle files of a finished step once the driver has collected its garbage.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -226,7 +233,7 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("low < high").select(
         "key", F.ceil(F.col("n") / MAX_POINTS).alias("parts")), f"{folder}/blocks")
     members = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/keys")
-    members = _written(spark, members.join(nodes.select("node", "point").dropDuplicates(["node"]), "node"), f"{folder}/members")
+    points_of = _written(spark, nodes.select("node", "point").dropDuplicates(["node"]), f"{folder}/points")
     wanted = members.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
     texts = _written(spark, texts, f"{folder}/texts")
@@ -250,7 +257,7 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
             rows = rows.withColumn("part", F.explode(others))
         else:
             rows = rows.withColumn("part", own)
-        found = _search(rows, similarity, most).join(tested, ["a", "b"], "left_anti")
+        found = _search(rows.join(points_of, "node"), similarity, most).join(tested, ["a", "b"], "left_anti")
         found = _written(spark, found, f"{folder}/pairs-{turn}")
         tested = tested.unionByName(found)
         new = _written(spark, _verify(found, texts, size, similarity), f"{folder}/links-{turn}")
