@@ -7,7 +7,8 @@ threshold; groups follow links. No pair that links is lost:
    differences, so two linked sets agree wholly in at least one group. The contents of
    that group are a key that brings the two together. There are some groups to spare, so
    that agreeing in empty groups alone is not enough; only sets with more empty groups than
-   that have keys for them.
+   that have keys for them. Linked sets share more keys the closer they are in size to what
+   the groups are made for; a set that shares too few with all others together is left out.
 2. Within a key, every set is a point: its number of shingles in each of ``AXES`` hash
    groups. Two sets share at most the sum of their coordinates' minima. An R-tree over the
    points bounds this overlap for whole boxes and finds the points that may link.
@@ -46,27 +47,33 @@ def size_classes(similarity: float, up_to: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def set_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Keys of a sorted shingle set, of which any two linked sets that differ share one."""
+def set_keys(shingles: np.ndarray, similarity: float) -> tuple[list[np.ndarray], list[int]]:
+    """Keys of a sorted shingle set, a list for each size class where it may have partners.
+
+    Any two linked sets that differ share a class and, in it, at least as many keys as the
+    second list says for either of them, one at least.
+    """
     n = len(shingles)
     largest = int(n / similarity + 1e-9)
     if largest == n:  # one difference is too many
-        return np.empty(0, np.uint64)
+        return [], []
     bounds = size_classes(similarity, largest)
     own, partner = np.searchsorted(bounds, [n, largest])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-    keys = []
+    keys, needs, apart = [], [], (1 - similarity) / (1 + similarity)
     for level in range(own, partner + 1):
         # Linked sets of up to this size have fewer differences than groups.
-        differences = int(2 * bounds[level] * (1 - similarity) / (1 + similarity) + 1e-9)
+        differences = int(2 * bounds[level] * apart + 1e-9)
         spare = 1 + differences // 16
         groups = differences + 1 + spare
         edges = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
         content = mix(np.diff(total[cuts]) + mix(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32)))
         filled = np.diff(cuts) > 0
-        keys.append(content[filled] if groups - filled.sum() <= spare else content)
-    return np.concatenate(keys) >> np.uint64(16)
+        empty = groups - int(filled.sum())
+        keys.append((content[filled] if empty <= spare else content) >> np.uint64(16))
+        needs.append(groups - int((n + min(largest, bounds[level])) * apart + 1e-9) - min(empty, spare))
+    return keys, needs
 
 
 def points(shingles: np.ndarray) -> np.ndarray:
@@ -131,13 +138,15 @@ def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame
                 words = hasher.runs(data, documents, is_space(data))
                 sets = [shingle_set(words.hash[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
                 hashes = mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64))
+                keys = [set_keys(s, similarity) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(hashes.view(np.int64)), pa.array([points(s).astype("<u4").tobytes() for s in sets], pa.binary()),
-                    pa.array([set_keys(s, similarity).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_hash", "point", "keys"])
+                    pa.array([[k.view(np.int64) for k in own] for own, _ in keys], pa.list_(pa.list_(pa.int64()))),
+                    pa.array([needs for _, needs in keys], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_hash", "point", "keys", "needs"])
 
-    schema = "doc_id long, n_shingles long, set_hash long, point binary, keys array<long>"
+    schema = "doc_id long, n_shingles long, set_hash long, point binary, keys array<array<long>>, needs array<long>"
     docs.select("doc_id", "text").mapInArrow(convert, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
@@ -226,13 +235,17 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     sizes = _written(spark, sets.select("doc_id", "n_shingles", "set_hash"), f"{folder}/sizes")
     firsts = sizes.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     firsts = _written(spark, firsts, f"{folder}/firsts")
-    nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "point", "keys")
+    nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "point", "keys", "needs")
     nodes = _written(spark, nodes, f"{folder}/nodes")
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
+    keys = nodes.select("node", F.posexplode("keys").alias("place", "keys")).select(F.explode("keys").alias("key"), "node", "place")
     blocks = _written(spark, keys.groupBy("key").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("low < high").select(
         "key", F.ceil(F.col("n") / MAX_POINTS).alias("parts")), f"{folder}/blocks")
-    members = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/keys")
+    shared = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/shared")
+    needs = nodes.select("node", F.posexplode("needs").alias("place", "need"))
+    able = shared.groupBy("node", "place").count().join(needs, ["node", "place"]).filter("count >= need")
+    able = _written(spark, able.select("node", "place").distinct(), f"{folder}/able")
+    members = _written(spark, shared.join(able, ["node", "place"]).select("key", "node", "parts").distinct(), f"{folder}/members")
     points_of = _written(spark, nodes.select("node", "point").dropDuplicates(["node"]), f"{folder}/points")
     wanted = members.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
