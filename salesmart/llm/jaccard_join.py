@@ -9,14 +9,14 @@ threshold; groups follow links. No pair that links is lost:
    that agreeing in empty groups alone is not enough; only sets with more empty groups than
    that have keys for them. Linked sets share more keys the closer they are in size to what
    the groups are made for; a set that shares too few with all others together is left out.
-2. Within a key, every set is a point: its number of shingles in each of ``AXES`` hash
+2. Among sets that share keys, every set is a point: its number of shingles in each of ``AXES`` hash
    groups. Two sets share at most the sum of their coordinates' minima. An R-tree over the
    points bounds this overlap for whole boxes and finds the points that may link.
 3. Pairs that survive are verified on their shingle sets.
 
-A dense group of near copies needs few of its links. The first search returns only each
-point's best earlier partner; the second returns all pairs that are then still apart, so
-the result doesn't depend on the first one's choice.
+A dense group of near copies needs few of its links. In the first searches each point only
+looks for its best earlier partner, under one of its keys; the last returns all pairs that
+are then still apart, under any key, so the result doesn't depend on the earlier choices.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from salesmart.session import new_work_dir, ship_package
 AXES = 64
 LEAF = 16
 MAX_POINTS = 2048
-PARTNERS = (1, None)
+SEARCHES = 3
 SALTS = 32
 
 
@@ -112,13 +112,18 @@ class RTree:
         return self.order[at], spare
 
 
-def search_block(nodes: np.ndarray, rows: np.ndarray, roots: np.ndarray, similarity: float, most: int | None) -> list[tuple[int, int]]:
-    """Pairs of a block that may link and are in different groups; per node its ``most`` best, or all."""
+def search_block(nodes: np.ndarray, rows: np.ndarray, roots: np.ndarray, asks: np.ndarray, similarity: float,
+                 most: int | None) -> list[tuple[int, int]]:
+    """Pairs of a block that may link and are in different groups.
+
+    Only nodes that ``asks`` marks look for partners among those before them; each gets its
+    ``most`` best, or all.
+    """
     pairs, tree = [], RTree(rows) if len(rows) > 2 else None
     if tree is None:
         spare = np.minimum(rows[0], rows[1]).sum() - needed_overlap(rows[0].sum(), rows[1].sum(), similarity)
         return [(max(nodes), min(nodes))] if spare >= 0 and roots[0] != roots[1] else []
-    for i in range(len(rows)):
+    for i in np.flatnonzero(asks):
         found, spare = tree.search(rows[i], similarity)
         apart = (roots[found] != roots[i]) & (nodes[found] < nodes[i])
         found, spare = found[apart], spare[apart]
@@ -152,16 +157,16 @@ def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame
 
 
 def _search(members: DataFrame, similarity: float, most: int | None) -> DataFrame:
-    """Pairs (a, b) to verify from members (key, part, node, point, root), each (key, part) being one block."""
+    """Pairs (a, b) to verify from members (key, part, node, point, root, asks), each (key, part) being one block."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         out: set[tuple[int, int]] = set()
 
         def close() -> None:
-            nodes, rows, roots = zip(*held)
+            nodes, rows, roots, asks = zip(*held)
             if min(roots) != max(roots):
                 out.update(search_block(np.array(nodes), np.frombuffer(b"".join(rows), "<u4").reshape(-1, AXES).astype(np.int64),
-                                        np.array(roots), similarity, most))
+                                        np.array(roots), np.array(asks), similarity, most))
 
         block = None
         for batch in batches:
@@ -179,7 +184,7 @@ def _search(members: DataFrame, similarity: float, most: int | None) -> DataFram
         if out:
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in out], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return members.select("key", "part", "node", "point", "root").repartition("key", "part").sortWithinPartitions(
+    return members.select("key", "part", "node", "point", "root", "asks").repartition("key", "part").sortWithinPartitions(
         "key", "part", "node").mapInArrow(find, "a long, b long").distinct()
 
 
@@ -239,13 +244,18 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     nodes = _written(spark, nodes, f"{folder}/nodes")
     keys = nodes.select("node", F.posexplode("keys").alias("place", "keys")).select(F.explode("keys").alias("key"), "node", "place")
     blocks = _written(spark, keys.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).filter("low < high").select(
-        "key", F.ceil(F.col("n") / MAX_POINTS).alias("parts")), f"{folder}/blocks")
+        F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key"), f"{folder}/blocks")
     shared = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/shared")
     needs = nodes.select("node", F.posexplode("needs").alias("place", "need"))
     able = shared.groupBy("node", "place").count().join(needs, ["node", "place"]).filter("count >= need")
     able = _written(spark, able.select("node", "place").distinct(), f"{folder}/able")
-    members = _written(spark, shared.join(able, ["node", "place"]).select("key", "node", "parts").distinct(), f"{folder}/members")
+    shared = _written(spark, shared.join(able, ["node", "place"]).select("key", "node").distinct(), f"{folder}/able-shared")
+    # Near copies share many keys. Keys with the same lowest node make one block, so that a pair is met about once.
+    lowest = shared.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    lowest = _written(spark, lowest.drop("high"), f"{folder}/lowest")
+    blocks = _written(spark, shared.join(lowest, "key").select(F.col("low").alias("key"), "node").distinct(), f"{folder}/low-blocks")
+    parts = blocks.groupBy("key").agg(F.ceil(F.count("*") / MAX_POINTS).alias("parts"))
+    members = _written(spark, blocks.join(_written(spark, parts, f"{folder}/parts"), "key"), f"{folder}/members")
     points_of = _written(spark, nodes.select("node", "point").dropDuplicates(["node"]), f"{folder}/points")
     wanted = members.select("node").distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
@@ -253,7 +263,8 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
 
     links = tested = spark.createDataFrame([], "a long, b long")
     roots = None
-    for turn, most in enumerate(PARTNERS):
+    for turn in range(SEARCHES):
+        last = turn == SEARCHES - 1
         if roots is None:
             rows = members.withColumn("root", F.col("node"))
         else:
@@ -263,14 +274,22 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
             if apart.isEmpty():
                 break
             rows = rows.join(apart, "key")
+        if last:
+            rows = rows.withColumn("asks", F.lit(True))
+        else:
+            order = F.xxhash64("key", F.lit(turn))
+            chosen = rows.groupBy("node").agg(F.min_by("key", order).alias("key")).withColumn("asks", F.lit(True))
+            chosen = _written(spark, chosen, f"{folder}/asking-{turn}")
+            rows = rows.join(chosen.select("key").distinct(), "key").join(chosen, ["node", "key"], "left").withColumn(
+                "asks", F.coalesce("asks", F.lit(False)))
         # A large block is cut into parts. The last search meets every pair of parts.
         own = F.pmod(F.xxhash64("node", "key"), F.col("parts"))
-        if most is None:
+        if last:
             others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.least(own, i) * F.col("parts") + F.greatest(own, i))
             rows = rows.withColumn("part", F.explode(others))
         else:
             rows = rows.withColumn("part", own)
-        found = _search(rows.join(points_of, "node"), similarity, most).join(tested, ["a", "b"], "left_anti")
+        found = _search(rows.join(points_of, "node"), similarity, None if last else 1).join(tested, ["a", "b"], "left_anti")
         found = _written(spark, found, f"{folder}/pairs-{turn}")
         tested = tested.unionByName(found)
         new = _written(spark, _verify(found, texts, size, similarity), f"{folder}/links-{turn}")
