@@ -32,7 +32,7 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.words import Hasher, is_space, lower_ascii, mix, shingle_set, text_slices
 from salesmart.session import new_work_dir, ship_package
 
-AXES = 64
+AXES = 256
 LEAF = 16
 MAX_POINTS = 2048
 SEARCHES = 3

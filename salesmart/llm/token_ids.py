@@ -21,7 +21,7 @@ from salesmart.llm.words import text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MAX_CACHED_CHARS = 32
 MAX_CACHED_WORDS = 600_000
 _GROUP = 100
