@@ -8,7 +8,10 @@ tables write them below the session's checkpoint folder and return a report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import (analytics, api, contracts, identity, normalized, quality, runs,
                                  staging, star)
@@ -16,6 +19,7 @@ from salesmart.plans import exports
 from salesmart.plans import store as store_plan
 from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
+from salesmart.sinks import files
 from salesmart.sources import sql
 from salesmart.sources.tables import API_TABLE, RAW_TABLES, read_api_log, read_feeds
 
@@ -43,7 +47,14 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return contracts.rejected_rows(read_feeds(spark, folder))
+    """Write each feed's rejected rows with all their fields to a quarantine table, and list them."""
+    path, feeds, listed = new_work_dir(spark, "quarantine"), read_feeds(spark, folder), []
+    for feed in contracts.FEEDS:
+        rejected = contracts.quarantine(feeds.feed(feed), feed)
+        rejected.write.parquet(f"{path}/{feed}")
+        listed.append(spark.read.schema(rejected.schema).parquet(f"{path}/{feed}").select(
+            F.lit(feed).alias("feed"), "source_file", "line_no", "reasons"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 # Star schema --------------------------------------------------------------
@@ -236,24 +247,32 @@ def stock_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 # Staging ------------------------------------------------------------------
 
+def _staged(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append rows to a staging table under a new batch id and read that batch back."""
+    path, batch = f"{new_work_dir(spark, 'staging')}/{table}", warehouse_plan.new_run_id()
+    rows.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(path)
+    stored = spark.read.schema(rows.schema.add("batch_id", "string")).parquet(path)
+    return stored.filter(F.col("batch_id") == batch).select(*rows.columns)
+
+
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_customers(validate_customers(spark, folder))
+    return _staged(spark, staging.stage_customers(validate_customers(spark, folder)), "stg_customers")
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_products(validate_products(spark, folder))
+    return _staged(spark, staging.stage_products(validate_products(spark, folder)), "stg_products")
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_orders(validate_orders(spark, folder))
+    return _staged(spark, staging.stage_orders(validate_orders(spark, folder)), "stg_orders")
 
 
 def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_order_lines(validate_order_lines(spark, folder))
+    return _staged(spark, staging.stage_order_lines(validate_order_lines(spark, folder)), "stg_order_lines")
 
 
 def stage_comments(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_comments(api.validate_comments(read_api_log(spark, folder)))
+    return _staged(spark, staging.stage_comments(api.validate_comments(read_api_log(spark, folder))), "stg_comments")
 
 
 # Data quality -------------------------------------------------------------
@@ -332,7 +351,11 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.run_summary(spark, read_feeds(spark, folder), read_api_log(spark, folder))
+    """Write the run's record counts as a JSON snapshot and return them."""
+    summary = runs.run_summary(spark, read_feeds(spark, folder), read_api_log(spark, folder))
+    path = new_work_dir(spark, "summary") + "/run_summary"
+    files.save_json(summary, path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 # Loads that write tables --------------------------------------------------

@@ -209,20 +209,39 @@ def _skipped_report(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
     return out
 
 
+def _has_new_lines(wh: Warehouse, feeds: RawFeeds) -> bool:
+    """Whether a feed has file lines that no published run has accepted or quarantined."""
+    line = ["source_file", "line_no"]
+    for feed in contracts.FEEDS:
+        new = feeds.feed(feed).select(*line)
+        for table in ("validated", "quarantine"):
+            seen = wh.published(f"{table}/{feed}")
+            if seen is not None:
+                new = new.join(seen.select(*line), line, "left_anti")
+        if not new.isEmpty():
+            return True
+    return False
+
+
 def warehouse_load(spark: SparkSession, feeds: RawFeeds, path: str, batch_id: str = star.SINGLE_BATCH,
                    calendar: Calendar = Calendar(), loaded_at: dt.datetime | None = None,
                    with_store: bool = True) -> DataFrame:
     """Load all feeds as one batch: validate, quarantine, stage, load the star and
     the normalised store, then publish the batch. Returns the per-target report.
 
-    Loading a batch id that is already logged writes nothing and reports every
-    row as skipped.
+    A rerun under a batch id that is already logged looks for file lines that no
+    published run has seen. If there are any, all feeds are loaded anew as a further
+    batch, which adds what is missing: new dimension rows, and lines whose order and
+    product aren't in the fact yet. If there are none, nothing is written and every
+    row is reported as skipped.
     """
     wh = Warehouse(spark, path)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if batch_id in wh.logged_batches():
-        return _skipped_report(spark, feeds)
     run_id = new_run_id()
+    if batch_id in wh.logged_batches():
+        if not _has_new_lines(wh, feeds):
+            return _skipped_report(spark, feeds)
+        batch_id = f"{batch_id}-{run_id}"
     validated = _intake(wh, feeds, F.lit(batch_id), loaded_at, [batch_id], run_id)
     written = _load_star(wh, validated, run_id, calendar, many_batches=False)
     if with_store:

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A REST record that repeats a key is read like any other; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

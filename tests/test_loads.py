@@ -123,3 +123,14 @@ def test_store_rerun_skips_everything(spark, small, scratch_dir):
     for table, (rows_in, inserted, skipped, rejected) in again.items():
         assert inserted == 0
         assert skipped == first[table][1] + first[table][2]
+
+
+def test_rerun_adds_only_new_rows(spark, scratch_dir):
+    wp.warehouse_load(spark, feeds(spark, [customer()], [product()], [order()], [line()]), scratch_dir)
+    more = feeds(spark, [customer(), customer("2", "Bo")], [product()], [order(), order("101", "2")], [line(), line("101")])
+    report = _rows(wp.warehouse_load(spark, more, scratch_dir))
+    assert report["dim_customer"] == (2, 1, 1, 0) and report["fact_sales"] == (2, 1, 1, 0)
+    fact = wp.Warehouse(spark, scratch_dir).published("fact_sales")
+    assert sorted(r.order_id for r in fact.collect()) == [100, 101]
+    again = _rows(wp.warehouse_load(spark, more, scratch_dir))
+    assert all(inserted == 0 and skipped == rows_in for rows_in, inserted, skipped, _ in again.values())
