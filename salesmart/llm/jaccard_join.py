@@ -134,7 +134,7 @@ def search_block(nodes: np.ndarray, rows: np.ndarray, roots: np.ndarray, asks: n
 
 
 def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame:
-    """Write and read back each document's set size, set hash, point and keys."""
+    """Write and read back each document's set size, set hash and keys."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
@@ -146,16 +146,31 @@ def _sets(docs: DataFrame, size: int, similarity: float, path: str) -> DataFrame
                 keys = [set_keys(s, similarity) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(hashes.view(np.int64)), pa.array([points(s).astype("<u4").tobytes() for s in sets], pa.binary()),
+                    pa.array(hashes.view(np.int64)),
                     pa.array([[k.view(np.int64) for k in own] for own, _ in keys], pa.list_(pa.list_(pa.int64()))),
                     pa.array([needs for _, needs in keys], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_hash", "point", "keys", "needs"])
+                    ["doc_id", "n_shingles", "set_hash", "keys", "needs"])
 
-    schema = "doc_id long, n_shingles long, set_hash long, point binary, keys array<array<long>>, needs array<long>"
+    schema = "doc_id long, n_shingles long, set_hash long, keys array<array<long>>, needs array<long>"
     docs.select("doc_id", "text").mapInArrow(convert, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
+def _points(texts: DataFrame, size: int) -> DataFrame:
+    """The point of each node (node, text)."""
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for first, data, documents in text_slices(batch.column(1)):
+                data = lower_ascii(data)
+                words = hasher.runs(data, documents, is_space(data))
+                rows = [points(shingle_set(words.hash[a:b], size)).astype("<u4").tobytes()
+                        for a, b in zip(words.first[:-1], words.first[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())], ["node", "point"])
+
+    return texts.select("node", "text").mapInArrow(convert, "node long, point binary")
+
+
 def _search(members: DataFrame, similarity: float, most: int | None) -> DataFrame:
     """Pairs (a, b) to verify from members (key, part, node, point, root, asks), each (key, part) being one block."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +255,7 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     sizes = _written(spark, sets.select("doc_id", "n_shingles", "set_hash"), f"{folder}/sizes")
     firsts = sizes.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     firsts = _written(spark, firsts, f"{folder}/firsts")
-    nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "point", "keys", "needs")
+    nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "keys", "needs")
     nodes = _written(spark, nodes, f"{folder}/nodes")
     keys = nodes.select("node", F.posexplode("keys").alias("place", "keys")).select(F.explode("keys").alias("key"), "node", "place")
     blocks = _written(spark, keys.groupBy("key").agg(
@@ -256,12 +271,13 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     blocks = _written(spark, shared.join(lowest, "key").select(F.col("low").alias("key"), "node").distinct(), f"{folder}/low-blocks")
     parts = blocks.groupBy("key").agg(F.ceil(F.count("*") / MAX_POINTS).alias("parts"))
     members = _written(spark, blocks.join(_written(spark, parts, f"{folder}/parts"), "key"), f"{folder}/members")
-    points_of = _written(spark, nodes.select("node", "point").dropDuplicates(["node"]), f"{folder}/points")
-    wanted = members.select("node").distinct()
+    # Written first, so that its size is known: if it is small, the texts are filtered where they are read.
+    wanted = _written(spark, members.select("node").distinct(), f"{folder}/wanted")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").dropDuplicates(["node"])
     texts = _written(spark, texts, f"{folder}/texts")
+    points_of = _written(spark, _points(texts, size), f"{folder}/points")
 
-    links = tested = spark.createDataFrame([], "a long, b long")
+    tested = spark.createDataFrame([], "a long, b long")
     roots = None
     for turn in range(SEARCHES):
         last = turn == SEARCHES - 1
@@ -293,8 +309,8 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
         found = _written(spark, found, f"{folder}/pairs-{turn}")
         tested = tested.unionByName(found)
         new = _written(spark, _verify(found, texts, size, similarity), f"{folder}/links-{turn}")
-        links = links.unionByName(new)
-        roots = connected_components(links)
+        # Earlier groups are stars around their roots, so only new links take turns to follow.
+        roots = connected_components(new if roots is None else new.unionByName(roots.toDF("a", "b")))
     groups = firsts.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "set_hash", F.coalesce("root", "doc_id").alias("component_id"))
     groups = _written(spark, groups, f"{folder}/groups")
