@@ -24,10 +24,16 @@ from salesmart.sources import sql
 from salesmart.sources.tables import API_TABLE, RAW_TABLES, read_api_log, read_feeds
 
 
-def _star(spark: SparkSession, folder: str) -> star.Star:
+def _new_star(spark: SparkSession, folder: str) -> star.Star:
     return star.build_star(spark, contracts.validated_feeds(read_feeds(spark, folder)))
 
 
+def _star(spark: SparkSession, folder: str) -> star.Star:
+    """The star with its dimensions written first, so that a frequent product or customer is split over tasks."""
+    validated = contracts.validated_feeds(read_feeds(spark, folder))
+    return star.with_written_dimensions(star.build_star(spark, validated), validated, new_work_dir(spark, "star"))
+
+
 # Validation ---------------------------------------------------------------
 
 def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,15 +66,15 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema --------------------------------------------------------------
 
 def dim_category(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_category.drop(star.BATCH)
+    return _new_star(spark, folder).dim_category.drop(star.BATCH)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_customer.drop(star.BATCH)
+    return _new_star(spark, folder).dim_customer.drop(star.BATCH)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_product.drop(star.BATCH)
+    return _new_star(spark, folder).dim_product.drop(star.BATCH)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,13 +20,15 @@ Join strategy: the date dimension's size is fixed by its calendar, so it is
 broadcast explicitly. Customers and products grow with the data and are left to
 adaptive execution, which broadcasts them when the runtime size is small and
 otherwise sort-merge joins with skewed partitions split (one product sits on a
-tenth of all lines, one customer places a large share of orders).
+tenth of all lines, one customer places a large share of orders). It can only
+split a join whose sides aren't aggregated on the join key in the same stage, so
+``with_written_dimensions`` writes the dimensions before lines are joined to them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -329,3 +331,15 @@ def build_star(spark: SparkSession, validated: RawFeeds, calendar: Calendar = Ca
         _full(existing.get("dim_category"), categories), calendar,
         loaded_pairs=fact, many_batches=many_batches)
     return Star(dim_date(spark, calendar), categories, customers, products, classified, fact)
+
+
+def with_written_dimensions(star: Star, validated: RawFeeds, path: str, calendar: Calendar = Calendar()) -> Star:
+    """The star of an empty warehouse with its dimensions written below ``path`` and lines joined to those."""
+    spark, dims = star.dim_date.sparkSession, {}
+    for name in ("dim_category", "dim_customer", "dim_product"):
+        new = getattr(star, name)
+        new.write.parquet(f"{path}/{name}")
+        dims[name] = spark.read.schema(new.schema).parquet(f"{path}/{name}")
+    classified = classify_lines(validated.order_lines, order_headers(validated.orders), dims["dim_customer"],
+                                dims["dim_product"], dims["dim_category"], calendar)
+    return replace(star, classified=classified, **dims)

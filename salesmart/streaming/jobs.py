@@ -1,9 +1,10 @@
 """The streaming jobs.
 
 csv_stream_ingest: validates and stages the four CSV feeds as their files land.
-A file line, (source_file, line_no), is staged at most once however often it is
-delivered: copies of a line share their arrival time, so a watermarked
-``dropDuplicatesWithinWatermark`` removes them with bounded state.
+A file line, (source_file, line_no), is staged or quarantined exactly once, however
+often and however late it is delivered: each batch leaves out the lines that earlier
+batches took in. Copies of a line share their arrival time, so only earlier lines of
+the batch's own range of arrival times are read for this.
 
 order_dedup_stream: keeps the first validated header of every order in source
 order. A streaming aggregation holds, per order, the minimum of
@@ -54,8 +55,20 @@ def _start(stream_writer, checkpoint: str):
 
 # csv_stream_ingest --------------------------------------------------------
 
+LINE = ["source_file", "line_no"]
+
+
+def _new_lines(df: DataFrame, taken: str, epoch: int) -> DataFrame:
+    """The batch's lines, each once, that no earlier epoch has written to ``taken``."""
+    schema = StructType([*[f for f in df.schema if f.name in (*LINE, "received_at")], StructField(EPOCH, LongType())])
+    first, last = df.agg(F.min("received_at"), F.max("received_at")).first()
+    earlier = read_table(df.sparkSession, taken, schema).filter(
+        (F.col(EPOCH) < epoch) & F.col("received_at").between(F.lit(first), F.lit(last)))
+    return df.dropDuplicates(LINE).join(earlier.select(*LINE), LINE, "left_anti").select(*df.columns)
+
+
 def csv_stream_ingest(spark: SparkSession, landing: Mapping[str, str], out: str,
-                      files_per_trigger: int = 1, dedupe_delay: str = "7 days") -> DataFrame:
+                      files_per_trigger: int = 1) -> DataFrame:
     """Stage every landed CSV line once; return delivered, staged and rejected per feed."""
     use_rocksdb_state(spark)
     for feed in contracts.FEEDS:
@@ -67,17 +80,15 @@ def csv_stream_ingest(spark: SparkSession, landing: Mapping[str, str], out: str,
         run_available(_start(stream.writeStream.foreachBatch(count_deliveries),
                              f"{out}/_checkpoints/deliveries_{feed}"))
 
-        lines = (stream.withWatermark("received_at", dedupe_delay)
-                 .dropDuplicatesWithinWatermark(["source_file", "line_no"]))
-
         def stage_batch(df: DataFrame, epoch: int, feed=feed) -> None:
-            df = df.persist()
+            df = _new_lines(df, f"{out}/lines/{feed}", epoch).persist()
             accepted = contracts.validate(df, feed)
             write_epoch(staging.STAGE_FUNCTIONS[feed](accepted), f"{out}/staging/stg_{feed}", epoch)
             write_epoch(contracts.quarantine(df, feed), f"{out}/quarantine/{feed}", epoch)
+            write_epoch(df.select(*LINE, "received_at"), f"{out}/lines/{feed}", epoch)
             df.unpersist()
 
-        run_available(_start(lines.writeStream.foreachBatch(stage_batch), f"{out}/_checkpoints/stage_{feed}"))
+        run_available(_start(stream.writeStream.foreachBatch(stage_batch), f"{out}/_checkpoints/stage_{feed}"))
     return ingest_report(spark, out)
 
 
