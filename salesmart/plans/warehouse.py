@@ -267,12 +267,14 @@ def new_run_id() -> str:
 
 
 def incremental_load(spark: SparkSession, feeds: RawFeeds, path: str, max_batches: int | None = None,
-                     calendar: Calendar = Calendar(), loaded_at: dt.datetime | None = None) -> list[str]:
+                     calendar: Calendar = Calendar(), loaded_at: dt.datetime | None = None,
+                     before: dt.date | None = None) -> list[str]:
     """Load pending arrival days in date order, resuming after the last logged day.
 
     All pending days (or the first ``max_batches`` of them) are loaded in one
-    set-based pass that equals loading them one after another. Returns the
-    batch ids published by this call.
+    set-based pass that equals loading them one after another. A logged day is never
+    loaded again, so while files still arrive, pass the current day as ``before``:
+    only earlier days are loaded. Returns the batch ids published by this call.
     """
     wh = Warehouse(spark, path)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -280,6 +282,8 @@ def incremental_load(spark: SparkSession, feeds: RawFeeds, path: str, max_batche
     batch = star.arrival_batch()
     days = (_union_days(feeds, batch).filter(~F.col(BATCH).isin(list(logged)) if logged else F.lit(True))
             .orderBy(BATCH))
+    if before is not None:
+        days = days.filter(F.col(BATCH) < before.isoformat())
     if max_batches is not None:
         days = days.limit(max_batches)
     pending = [r[0] for r in days.collect()]
