@@ -8,12 +8,13 @@ tables write them below the session's checkpoint folder and return a report.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import (analytics, api, contracts, identity, normalized, quality, runs,
+from salesmart.operators import (analytics, api, comparisons, contracts, identity, normalized, quality, runs,
                                  staging, star)
 from salesmart.plans import exports
 from salesmart.plans import store as store_plan
@@ -21,7 +22,7 @@ from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
 from salesmart.sinks import files
 from salesmart.sources import sql
-from salesmart.sources.tables import API_TABLE, RAW_TABLES, read_api_log, read_feeds
+from salesmart.sources.tables import API_TABLE, RAW_TABLES, RawFeeds, read_api_log, read_feeds
 
 
 def _new_star(spark: SparkSession, folder: str) -> star.Star:
@@ -221,34 +222,59 @@ def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.frequent_products(_star(spark, folder).facts)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    baskets, path = comparisons.baskets(_star(spark, folder).facts), new_work_dir(spark, "baskets") + "/baskets"
+    baskets.write.parquet(path)
+    return comparisons.bought_together(spark.read.schema(baskets.schema).parquet(path))
+
+
+def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Later changes of city, email and phone, which the insert-only dimension ignores."""
+    return comparisons.customer_changes(validate_customers(spark, folder))
+
+
+def store_warehouse_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What an order bought by the store's lines against the sales fact."""
+    return comparisons.store_warehouse_differences(load_order_lines(spark, folder), _star(spark, folder).facts)
+
+
 # Normalised store ---------------------------------------------------------
 
-def _store(spark: SparkSession, folder: str) -> dict[str, normalized.LoadResult]:
-    return normalized.load_store(contracts.validated_feeds(read_feeds(spark, folder)))
+def _store_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the store, loaded after the parents it needs; all are written."""
+    path = new_work_dir(spark, "store")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    validated = contracts.validated_feeds(read_feeds(spark, folder))
+    return normalized.load_store(validated, write=write, tables=[table])[table].rows
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder)["customers"].inserted
+    return _store_table(spark, folder, "customers")
 
 
 def load_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder)["categories"].inserted
+    return _store_table(spark, folder, "categories")
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder)["products"].inserted
+    return _store_table(spark, folder, "products")
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder)["orders"].inserted
+    return _store_table(spark, folder, "orders")
 
 
 def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder)["order_lines"].inserted
+    return _store_table(spark, folder, "order_lines")
 
 
 def stock_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.stock_value_by_category(_store(spark, folder)["products"].inserted)
+    return analytics.stock_value_by_category(load_products(spark, folder))
 
 
 # Staging ------------------------------------------------------------------
@@ -381,6 +407,30 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.published_fact(spark, path)
 
 
+def fact_by_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival day into a fresh warehouse and report what became of each day's lines."""
+    path = new_work_dir(spark, "warehouse")
+    warehouse_plan.incremental_load(spark, read_feeds(spark, folder), path)
+    return warehouse_plan.batch_outcomes(spark, path)
+
+
+def warehouse_rerun(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Load the files that arrived before ``cut``, then all files, into one fresh warehouse;
+    return the fact rows with the run that wrote them."""
+    path, feeds = new_work_dir(spark, "warehouse"), read_feeds(spark, folder)
+    early = RawFeeds(**{f: feeds.feed(f).filter(F.col("received_at") < F.lit(cut)) for f in contracts.FEEDS})
+    for rows in (early, feeds):
+        warehouse_plan.warehouse_load(spark, rows, path, with_store=False)
+    return warehouse_plan.fact_by_run(spark, path)
+
+
+def incremental_store_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival day into a fresh normalised store and report each day and table."""
+    path = new_work_dir(spark, "store")
+    store_plan.incremental_store_load(spark, read_feeds(spark, folder), path)
+    return store_plan.published_store_report(spark, path)
+
+
 def normalized_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the normalised store into a fresh folder and return the per-table report."""
     path = new_work_dir(spark, "store")

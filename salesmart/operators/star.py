@@ -216,8 +216,9 @@ def classify_lines(lines_v: DataFrame, headers: DataFrame, customers: DataFrame,
     prods = (products.select("product_id", F.lower("category").alias("category_lc"),
                              F.col(BATCH).alias("product_batch"))
              .join(cats, "category_lc", "left").drop("category_lc"))
-    joined = (lines_v.join(heads, ["order_id", BATCH], "left")
-                     .join(prods, "product_id", "left"))
+    # Orders come last: what is grouped by product above is then dealt anew, and a frequent product stays split.
+    joined = (lines_v.join(prods, "product_id", "left")
+                     .join(heads, ["order_id", BATCH], "left"))
     batch = F.col(BATCH)
     reason = (F.when(F.col("has_header").isNull(), F.lit("no_header"))
                .when(F.col("sale_date").isNull(), F.lit("bad_date"))
@@ -305,7 +306,7 @@ class Star:
         return fact_rejections(self.classified)
 
 
-def _full(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+def all_rows(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     """Published rows (as the earliest batch) together with this run's new rows."""
     if existing is None:
         return new
@@ -327,8 +328,8 @@ def build_star(spark: SparkSession, validated: RawFeeds, calendar: Calendar = Ca
     fact = existing.get("fact_sales")
     classified = classify_lines(
         validated.order_lines, order_headers(validated.orders),
-        _full(existing.get("dim_customer"), customers), _full(existing.get("dim_product"), products),
-        _full(existing.get("dim_category"), categories), calendar,
+        all_rows(existing.get("dim_customer"), customers), all_rows(existing.get("dim_product"), products),
+        all_rows(existing.get("dim_category"), categories), calendar,
         loaded_pairs=fact, many_batches=many_batches)
     return Star(dim_date(spark, calendar), categories, customers, products, classified, fact)
 

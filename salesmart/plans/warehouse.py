@@ -11,7 +11,9 @@ of the load that wrote them; every row also carries its ``batch_id``):
 - ``line_outcomes``: every validated line with its outcome (fact, skipped,
   rejected) and reason, partitioned by batch and outcome;
 - ``fact_sales``: accepted lines with their fact key;
-- ``store/<table>``: the normalised store (single loads only);
+- ``store/<table>``: the normalised store (single loads only), and ``store_rows/<table>``:
+  its candidate rows with the reason of those refused;
+- ``load_report``: rows in, inserted, skipped and rejected per target (single loads only);
 - ``load_log``: one row per finished batch, appended last.
 
 Publishing. Readers see the rows of a run only once its batches are in
@@ -30,6 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -118,17 +121,12 @@ def _stage(validated: RawFeeds, loaded_at: dt.datetime) -> dict[str, DataFrame]:
     return out
 
 
-def _intake(wh: Warehouse, feeds: RawFeeds, batch, loaded_at: dt.datetime,
-            keep_batches: list[str] | None, run_id: str) -> RawFeeds:
-    """Validate, quarantine and stage the feeds; return the validated rows read back."""
+def _intake(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str) -> RawFeeds:
+    """Validate, quarantine and stage feeds that carry their batch; return the validated rows read back."""
     validated = {}
     for feed in contracts.FEEDS:
-        raw = star.with_batch(feeds.feed(feed), batch)
-        if keep_batches is not None:
-            raw = raw.filter(F.col(BATCH).isin(keep_batches))
-        checked = contracts.check(raw, feed)
-        accepted = contracts.keep_where(checked, F.size("reasons") == 0).drop("reasons")
-        validated[feed] = wh.write(accepted, f"validated/{feed}", run_id)
+        raw = feeds.feed(feed)
+        validated[feed] = wh.write(contracts.validate(raw, feed), f"validated/{feed}", run_id)
         wh.write(contracts.quarantine(raw, feed), f"quarantine/{feed}", run_id)
     validated = RawFeeds(**validated)
     for feed, df in _stage(validated, loaded_at).items():
@@ -149,7 +147,7 @@ def _load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calend
     existing = {k: v for k, v in existing.items() if v is not None}
     delta = star.build_star(spark, validated, calendar, existing, many_batches=many_batches)
     new_dims = {name: wh.write(getattr(delta, name), name, run_id) for name in DIMENSIONS}
-    full = {name: star._full(existing.get(name), new_dims[name]) for name in DIMENSIONS}
+    full = {name: star.all_rows(existing.get(name), new_dims[name]) for name in DIMENSIONS}
     classified = star.classify_lines(
         validated.order_lines, star.order_headers(validated.orders), full["dim_customer"],
         full["dim_product"], full["dim_category"], calendar, loaded_pairs=existing.get("fact_sales"),
@@ -236,18 +234,20 @@ def warehouse_load(spark: SparkSession, feeds: RawFeeds, path: str, batch_id: st
     row is reported as skipped.
     """
     wh = Warehouse(spark, path)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or now()
     run_id = new_run_id()
     if batch_id in wh.logged_batches():
         if not _has_new_lines(wh, feeds):
             return _skipped_report(spark, feeds)
         batch_id = f"{batch_id}-{run_id}"
-    validated = _intake(wh, feeds, F.lit(batch_id), loaded_at, [batch_id], run_id)
+    tagged = RawFeeds(**{f: star.with_batch(feeds.feed(f), F.lit(batch_id)) for f in contracts.FEEDS})
+    validated = _intake(wh, tagged, loaded_at, run_id)
     written = _load_star(wh, validated, run_id, calendar, many_batches=False)
     if with_store:
         store_results(wh, validated, run_id)
     report = _star_report(spark, validated, written)
     report = spark.createDataFrame(report.collect(), report.schema)
+    wh.write(report, "load_report", run_id)
     wh.log([batch_id], run_id, "warehouse", loaded_at)
     return report
 
@@ -256,10 +256,11 @@ def store_results(wh: Warehouse, validated: RawFeeds, run_id: str) -> dict[str,
     """Load and write the normalised store from a run's validated rows."""
     existing = {t: wh.published(f"store/{t}") for t in normalized.STORE_TABLES}
     existing = {t: df for t, df in existing.items() if df is not None}
-    results = normalized.load_store(validated, existing)
-    for table, result in results.items():
-        wh.write(result.inserted, f"store/{table}", run_id)
-    return results
+    return normalized.load_store(validated, existing, lambda df, table: wh.write(df, table, run_id))
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def new_run_id() -> str:
@@ -277,31 +278,72 @@ def incremental_load(spark: SparkSession, feeds: RawFeeds, path: str, max_batche
     only earlier days are loaded. Returns the batch ids published by this call.
     """
     wh = Warehouse(spark, path)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    logged = set(wh.logged_batches())
-    batch = star.arrival_batch()
-    days = (_union_days(feeds, batch).filter(~F.col(BATCH).isin(list(logged)) if logged else F.lit(True))
-            .orderBy(BATCH))
-    if before is not None:
-        days = days.filter(F.col(BATCH) < before.isoformat())
-    if max_batches is not None:
-        days = days.limit(max_batches)
-    pending = [r[0] for r in days.collect()]
+    loaded_at = loaded_at or now()
+    pending = pending_days(wh, feeds, max_batches, before)
     if not pending:
         return []
     run_id = new_run_id()
-    validated = _intake(wh, feeds, batch, loaded_at, pending, run_id)
+    validated = _intake(wh, batch_days(feeds, pending), loaded_at, run_id)
     _load_star(wh, validated, run_id, calendar, many_batches=True)
     wh.log(pending, run_id, "warehouse", loaded_at)
     return pending
 
 
-def _union_days(feeds: RawFeeds, batch) -> DataFrame:
-    parts = [feeds.feed(f).select(batch.alias(BATCH)) for f in contracts.FEEDS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
+def pending_days(wh: Warehouse, feeds: RawFeeds, max_batches: int | None, before: dt.date | None) -> list[str]:
+    """Arrival days that aren't logged, in order; one value per day, so small."""
+    days = reduce(DataFrame.unionByName, [feeds.feed(f).select(star.arrival_batch().alias(BATCH)) for f in contracts.FEEDS])
+    logged = set(wh.logged_batches())
+    pending = sorted(r[0] for r in days.distinct().collect() if r[0] not in logged)
+    if before is not None:
+        pending = [day for day in pending if day < before.isoformat()]
+    return pending[:max_batches]
+
+
+def batch_days(feeds: RawFeeds, days: list[str]) -> RawFeeds:
+    """The rows that arrived on ``days`` (sorted), tagged with their day.
+
+    The range of arrival times reaches the scan, so a daily load reads little of the history.
+    """
+    first, end = dt.datetime.fromisoformat(days[0]), dt.datetime.fromisoformat(days[-1]) + dt.timedelta(days=1)
+
+    def pick(df: DataFrame) -> DataFrame:
+        at = F.col("received_at")
+        in_range = df.filter((at >= F.lit(first.isoformat(" ")).cast(df.schema["received_at"].dataType))
+                             & (at < F.lit(end.isoformat(" ")).cast(df.schema["received_at"].dataType)))
+        return star.with_batch(in_range, star.arrival_batch()).filter(F.col(BATCH).isin(days))
+    return RawFeeds(**{f: pick(feeds.feed(f)) for f in contracts.FEEDS})
+
+
+def fact_by_run(spark: SparkSession, path: str) -> DataFrame:
+    """The fact rows of every published run, with ``run``: 1 for the first run that was logged, and so on."""
+    wh = Warehouse(spark, path)
+    log = wh.read(LOG_TABLE)
+    if log is None:
+        raise ValueError(f"no published load in {path}")
+    order = [r[0] for r in log.groupBy(RUN).agg(F.min("loaded_at").alias("at")).orderBy("at", RUN).collect()]
+    run = F.array_position(F.array(*[F.lit(r) for r in order]), F.col(RUN)).cast("int")
+    return wh.read("fact_sales").filter(F.col(RUN).isin(order)).withColumn("run", run).drop(RUN, BATCH)
+
+
+def batch_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines in, entered, skipped and rejected by reason, per published arrival day.
+
+    A line whose order and product were entered by an earlier day counts as skipped, whatever else
+    holds. Days with validated rows of other feeds only have zeros.
+    """
+    wh = Warehouse(spark, path)
+    lines = wh.published("line_outcomes").select("order_id", "product_id", BATCH, "outcome", "reason")
+    entered = lines.filter("outcome = 'fact'").groupBy("order_id", "product_id").agg(F.min(BATCH).alias("entered_on"))
+    late = F.coalesce(F.col(BATCH) > F.col("entered_on"), F.lit(False))
+    judged = lines.join(entered, ["order_id", "product_id"], "left").select(
+        BATCH, F.when(late | (F.col("outcome") == "skipped"), F.lit("skipped"))
+        .when(F.col("outcome") == "fact", F.lit("entered")).otherwise(F.col("reason")).alias("result"))
+    days = [wh.published(f"validated/{feed}") for feed in contracts.FEEDS]
+    days = reduce(DataFrame.unionByName, [df.select(BATCH) for df in days if df is not None]).distinct()
+    rows = judged.unionByName(days.withColumn("result", F.lit(None).cast("string")))
+    return rows.groupBy(F.to_date(BATCH).alias("batch_date")).agg(
+        F.count("result").alias("lines_in"),
+        *[F.count_if(F.col("result") == r).alias(r) for r in ["entered", "skipped", *star.FACT_REASONS]])
 
 
 def published_fact(spark: SparkSession, path: str) -> DataFrame:
