@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import (analytics, api, comparisons, contracts, identity, normalized, quality, runs,
                                  staging, star)
 from salesmart.plans import exports
+from salesmart.plans import full_run as full_run_plan
 from salesmart.plans import store as store_plan
 from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
@@ -431,6 +432,11 @@ def incremental_store_load(spark: SparkSession, folder: str) -> DataFrame:
     return store_plan.published_store_report(spark, path)
 
 
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write snapshots, summary, store, staging and star in one run; return the rows of each target."""
+    return full_run_plan.full_run(spark, read_feeds(spark, folder), read_api_log(spark, folder), new_work_dir(spark, "run"))
+
+
 def normalized_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the normalised store into a fresh folder and return the per-table report."""
     path = new_work_dir(spark, "store")
