@@ -17,6 +17,7 @@ threshold; groups follow links. No pair that links is lost:
 A dense group of near copies needs few of its links. In the first searches each point only
 looks for its best earlier partner, under one of its keys; the last returns all pairs that
 are then still apart, under any key, so the result doesn't depend on the earlier choices.
+Keys that only two points share are all searched at first, and never again.
 """
 
 from __future__ import annotations
@@ -269,7 +270,8 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     lowest = shared.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     lowest = _written(spark, lowest.drop("high"), f"{folder}/lowest")
     blocks = _written(spark, shared.join(lowest, "key").select(F.col("low").alias("key"), "node").distinct(), f"{folder}/low-blocks")
-    parts = blocks.groupBy("key").agg(F.ceil(F.count("*") / MAX_POINTS).alias("parts"))
+    parts = blocks.groupBy("key").agg(
+        F.ceil(F.count("*") / MAX_POINTS).alias("parts"), (F.count("*") == 2).alias("pair"))
     members = _written(spark, blocks.join(_written(spark, parts, f"{folder}/parts"), "key"), f"{folder}/members")
     # Written first, so that its size is known: if it is small, the texts are filtered where they are read.
     wanted = _written(spark, members.select("node").distinct(), f"{folder}/wanted")
@@ -285,8 +287,8 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
             rows = members.withColumn("root", F.col("node"))
         else:
             rows = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            apart = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-            apart = _written(spark, apart.filter("low < high and n > 2").select("key"), f"{folder}/apart-{turn}")
+            apart = rows.filter("not pair").groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+            apart = _written(spark, apart.filter("low < high").select("key"), f"{folder}/apart-{turn}")
             if apart.isEmpty():
                 break
             rows = rows.join(apart, "key")
@@ -294,10 +296,12 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
             rows = rows.withColumn("asks", F.lit(True))
         else:
             order = F.xxhash64("key", F.lit(turn))
-            chosen = rows.groupBy("node").agg(F.min_by("key", order).alias("key")).withColumn("asks", F.lit(True))
+            chosen = rows.filter("not pair").groupBy("node").agg(F.min_by("key", order).alias("key")).withColumn("asks", F.lit(True))
             chosen = _written(spark, chosen, f"{folder}/asking-{turn}")
-            rows = rows.join(chosen.select("key").distinct(), "key").join(chosen, ["node", "key"], "left").withColumn(
-                "asks", F.coalesce("asks", F.lit(False)))
+            asked = rows.filter("not pair").join(chosen.select("key").distinct(), "key").join(
+                chosen, ["node", "key"], "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+            # After the first search, none of the rows is in a block of two.
+            rows = asked if turn else asked.unionByName(rows.filter("pair").withColumn("asks", F.lit(True)))
         # A large block is cut into parts. The last search meets every pair of parts.
         own = F.pmod(F.xxhash64("node", "key"), F.col("parts"))
         if last:

@@ -47,6 +47,17 @@ def test_linked_groups_equal_brute_force(documents):
         assert [(r.n_shingles, r.component_id) for r in rows] == linked(texts, size, round(100 * similarity))
 
 
+def test_chains_of_short_texts_stay_whole(documents):
+    rng, texts = random.Random(5), []
+    for chain in range(150):
+        # Each text drops the first word of the one before and adds one at its end.
+        words = [f"c{chain}w{i}" for i in range(40)]
+        texts += [" ".join(words[i:i + 21]) for i in range(20)]
+    rng.shuffle(texts)
+    rows = sorted(jaccard_join.link_documents(documents(texts), 3, 0.9).collect())
+    assert [(r.n_shingles, r.component_id) for r in rows] == linked(texts, 3, 90)
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["a b c d", "a b c d", None, "", "x"])
     kept = jaccard_join.one_per_group(docs, jaccard_join.link_documents(docs))
