@@ -12,10 +12,6 @@ from salesmart.session import new_work_dir
 # (host and path beginning, allowed): the longest that holds for a URL decides.
 URL_RULES = (
     ("org/", True), ("example.org/es/", False), ("example.org/en/1", False), ("com/fr/", True), ("com/de/", False))
-# Hosts of advertising, gambling and spam, blocked where no rule holds.
-BLOCKED_HOSTS = tuple(
-    f"{name}.example.{domain}/" for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-    for domain in ("com", "net", "org"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +67,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.span_report(personal_data.find_personal_data(read_documents(spark, folder)))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page's URL, and by which rule."""
+def url_verdicts(spark: SparkSession, folder: str, block_list: str) -> DataFrame:
+    """Whether to allow each page's URL, and by which rule; the file ``block_list`` decides where no rule holds."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return url_filter.judge_urls(pages, URL_RULES, [(host, False) for host in BLOCKED_HOSTS])
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.read_block_list(spark, block_list))
 
 
 def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:

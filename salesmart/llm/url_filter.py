@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import ship_package
 
@@ -108,6 +108,19 @@ def split_urls(urls: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pc.ascii_lower(parts.field("host").fill_null("")), parts.field("path").fill_null("")
 
 
+def read_block_list(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
+    """The entries of a text file, or of a folder of them, each of which blocks.
+
+    A line holds a host, or a host and the beginning of a path. Case is ignored for A-Z in
+    hosts; blank lines and those that begin with ``#`` are left out.
+    """
+    for row in spark.read.text(path).toLocalIterator():
+        line = row.value.strip()
+        if line and not line.startswith("#"):
+            host, _, beginning = line.partition("/")
+            yield f"{host.encode().lower().decode()}/{beginning}", False
+
+
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, bool]], listed: Iterable[tuple[str, bool]] = ()) -> DataFrame:
     """Whether to allow each URL of ``pages`` (page_id, url).
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from salesmart.llm import jaccard_join, mixing, personal_data, quality, secret_scan, url_filter
+from salesmart.llm import jaccard_join, jobs, mixing, personal_data, quality, secret_scan, url_filter
 from salesmart.llm.edit_fingerprints import fingerprint_columns, likeness, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +130,16 @@ def test_longest_url_entry_wins(spark):
                     (4, "", "", None, "allow"), (5, "bb.org", "/x/", "org/", "allow")]
 
 
+def test_block_list_is_read_from_its_file(spark, scratch_dir):
+    # Made-up hosts.
+    urls = ["http://www.junk.example/a", "http://shop.example/ads/1", "http://shop.example/", "http://sub.example.org/en/1"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    lines = ["# hosts", "", " Junk.example ", "shop.example/ads/", "example.org"]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch_dir}/blocked")
+    rows = jobs.url_verdicts(spark, scratch_dir, f"{scratch_dir}/blocked").orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block", "block", "allow", "block"]
+
+
 def test_forest_finds_outliers():
     rng = np.random.default_rng(0)
     forest = quality.IsolationForest(rng.normal(size=(2000, 3)) ** 2)
