@@ -283,8 +283,9 @@ def stock_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def _staged(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Append rows to a staging table under a new batch id and read that batch back."""
     path, batch = f"{new_work_dir(spark, 'staging')}/{table}", warehouse_plan.new_run_id()
-    rows.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(path)
-    stored = spark.read.schema(rows.schema.add("batch_id", "string")).parquet(path)
+    tagged = rows.withColumn("batch_id", F.lit(batch))
+    tagged.write.mode("append").partitionBy("batch_id").parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
     return stored.filter(F.col("batch_id") == batch).select(*rows.columns)
 
 
