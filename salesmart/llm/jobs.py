@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import jaccard_join, mixing, packing, personal_data, quality, secret_scan, token_files, token_lengths, url_filter
+from salesmart.llm import (collocations, jaccard_join, languages, mixing, packing, personal_data, quality, secret_scan, token_files,
+                           token_lengths, url_filter)
 from salesmart.llm.token_ids import default_tokenizer
 from salesmart.session import new_work_dir
 
@@ -76,3 +77,16 @@ def url_verdicts(spark: SparkSession, folder: str, block_list: str) -> DataFrame
 def token_length_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by encoded length, with the totals for each length as a context limit."""
     return token_lengths.context_totals(token_lengths.length_histogram(read_documents(spark, folder), default_tokenizer()))
+
+
+def strongest_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 2,000 collocations of each language."""
+    return collocations.mine_collocations(read_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; ``held_out`` marks the others."""
+    docs = read_documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.learn_languages(docs.filter(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
