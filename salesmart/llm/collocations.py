@@ -3,8 +3,8 @@
 All frequent phrases are counted exactly, with suffix trees that are cut off at five words
 and built in independent groups:
 
-1. Words are counted. Every phrase of a frequent phrase is frequent, so a suffix (a word
-   and up to four that follow it) ends before its first rare word.
+1. Words are counted, then pairs of frequent words. Every phrase of a frequent phrase is
+   frequent, so a suffix (a word and up to four that follow it) ends before its first rare pair.
 2. Suffixes are dealt into groups by their first words, so that a group fits in memory. Two
    words suffice for most; a beginning with more occurrences than ``GROUP_SUFFIXES`` is
    extended by another word until it has fewer.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import Hasher, lower_ascii, mix, text_slices
@@ -35,7 +35,7 @@ TOP = 2000
 UNKNOWN = "und"
 GROUP_SUFFIXES = 1 << 19
 SAMPLED = 256
-FILTER_BITS = 25
+WORD_BITS, PAIR_BITS = 25, 27
 SLICE = 1 << 22
 
 _WORD, _TOTAL = 1, 0  # kinds of counted rows; 2 to 4 are beginnings of so many words
@@ -152,22 +152,82 @@ def _count_words(docs: DataFrame) -> DataFrame:
         "kind", "id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _frequent_filter(spark: SparkSession, words: DataFrame) -> np.ndarray:
-    """Bits by the last ``FILTER_BITS`` bits of an id: whether a frequent word may have it. Its size doesn't grow."""
-    place = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1) + 1  # bitmaps count values and buckets from 1
-    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+def _bit_filter(ids: DataFrame, bits: int) -> np.ndarray:
+    """Bits by the last ``bits`` bits of an id: whether one of ``ids`` may have it. Its size doesn't grow with the data."""
+    place = F.col("id").bitwiseAND((1 << bits) - 1) + 1  # bitmaps count values and buckets from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    out = np.zeros((1 << bits) // 8, np.uint8)
     for r in parts:
         at = (r.part - 1) * len(r.bits)
-        bits[at:at + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return bits
+        out[at:at + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return out
+
+
+def _may_be_in(known: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    place = (ids & np.uint64(8 * len(known) - 1)).astype(np.int64)
+    return (known[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+
+
+def _pairs(ids: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the next."""
+    return mix(ids[:-1] * _FACTOR + ids[1:])
+
+
+def _dealt(group: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``table`` as one binary value for each group."""
+    order = np.argsort(group, kind="stable")
+    table = np.ascontiguousarray(table[order])
+    found, starts = np.unique(group[order], return_index=True)
+    offsets = (np.append(starts, len(table)) * (table.nbytes // len(table))).astype(np.int64)
+    rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(table)])
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), rows.cast(pa.binary())], ["group", "rows"])
+
+
+def _each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """All rows of each group, from batches sorted by group."""
+    held, group = [], None
+    for batch in batches:
+        for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if at != group and held:
+                yield b"".join(held)
+                held = []
+            group = at
+            held.append(part.as_py())
+    if held:
+        yield b"".join(held)
+
+
+def _frequent_pairs(docs: DataFrame, frequent: np.ndarray, groups: int, min_count: int) -> DataFrame:
+    """Last 32 bits (id) of the hashes of pairs that occur ``min_count`` times, and of few others.
+
+    Pairs are told apart by group and 32 bits only, so some counts are too high, none too low.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, frequent = Hasher(), shared.value
+        for batch in batches:
+            languages = batch.column(0).to_pylist()
+            for first, data, documents in text_slices(batch.column(1), SLICE):
+                ids, follows, _, _ = read_words(hasher, lower_ascii(data), documents, languages[first:first + len(documents) - 1])
+                often = _may_be_in(frequent, ids)
+                pairs = np.sort(_pairs(ids)[follows[:-1] & often[:-1] & often[1:]])
+                if len(pairs):
+                    yield _dealt((pairs >> np.uint64(32)) % np.uint64(groups), pairs.astype(np.uint32))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _each_group(batches):
+            found, n = np.unique(np.frombuffer(rows, np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n >= min_count].astype(np.int64))], ["id"])
+
+    dealt = docs.mapInArrow(deal, "group long, rows binary").repartition("group").sortWithinPartitions("group")
+    return dealt.mapInArrow(count, "id long")
 
 
 def _count_phrases(docs: DataFrame, frequent: np.ndarray, hot: list[np.ndarray], groups: int, min_count: int) -> DataFrame:
-    """Phrases (words, n) of two words and more, each at least ``min_count`` times."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((frequent, hot))
+    """Phrases (words, n) of two words and more, each at least ``min_count`` times; ``frequent`` tells the pairs in them."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, hot))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (frequent, hot) = Hasher(), shared.value
@@ -175,9 +235,7 @@ def _count_phrases(docs: DataFrame, frequent: np.ndarray, hot: list[np.ndarray],
             languages = batch.column(0).to_pylist()
             for first, data, documents in text_slices(batch.column(1), SLICE):
                 ids, follows, _, _ = read_words(hasher, lower_ascii(data), documents, languages[first:first + len(documents) - 1])
-                place = (ids & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                often = (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-                follows[:-1] &= often[:-1] & often[1:]
+                follows[:-1] &= _may_be_in(frequent, _pairs(ids))
                 rows = suffixes(ids, follows, np.flatnonzero(follows))
                 if not len(rows):
                     continue
@@ -186,39 +244,21 @@ def _count_phrases(docs: DataFrame, frequent: np.ndarray, hot: list[np.ndarray],
                 order, starts = equal_rows((hashes[1] & ~np.uint64(0xFFFFFFFF)) | (hashes[-1] >> np.uint64(32)), rows)
                 rows, n = rows[order[starts]], np.diff(starts, append=len(order)).astype(np.uint64)
                 hashes = beginnings(rows)
-                depth, dealt = np.full(len(rows), 2, np.uint64), hashes[1].copy()
+                depth, place = np.full(len(rows), 2, np.uint64), hashes[1].copy()
                 for k, known in enumerate(hot, 2):
                     longer = np.flatnonzero((depth == k) & np.isin(hashes[k - 1], known))
                     depth[longer] = k + 1
-                    dealt[longer] = hashes[k][longer]
-                group = (mix(dealt) % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                table = np.column_stack([n << np.uint64(3) | depth, rows])[order]
-                found, starts = np.unique(group[order], return_index=True)
-                offsets = (np.append(starts, len(table)) * table.shape[1] * 8).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found), [
-                    None, pa.py_buffer(offsets), pa.py_buffer(table)]).cast(pa.binary())], ["group", "suffixes"])
+                    place[longer] = hashes[k][longer]
+                yield _dealt(mix(place) % np.uint64(groups), np.column_stack([n << np.uint64(3) | depth, rows]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, group = [], None
-
-        def close() -> Iterator[pa.RecordBatch]:
-            table = np.frombuffer(b"".join(held), np.uint64).reshape(-1, MAX_WORDS + 1)
+        for rows in _each_group(batches):
+            table = np.frombuffer(rows, np.uint64).reshape(-1, MAX_WORDS + 1)
             for words, n in grow(table[:, 1:], (table[:, 0] >> np.uint64(3)).astype(np.int64), table[:, 0] & np.uint64(7), min_count):
                 lists = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.ravel().view(np.int64))
                 yield pa.RecordBatch.from_arrays([lists, pa.array(n)], ["words", "n"])
 
-        for batch in batches:
-            for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if at != group:
-                    if held:
-                        yield from close()
-                    held, group = [], at
-                held.append(part.as_py())
-        if held:
-            yield from close()
-
-    dealt = docs.mapInArrow(deal, "group long, suffixes binary").repartition("group").sortWithinPartitions("group")
+    dealt = docs.mapInArrow(deal, "group long, rows binary").repartition("group").sortWithinPartitions("group")
     return dealt.mapInArrow(count, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
@@ -247,7 +287,8 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     found = counted.filter(F.col("kind") > _WORD).select("kind", "id").toPandas()
     hot = [found["id"][found["kind"] == k].to_numpy(np.int64).view(np.uint64) for k in range(2, MAX_WORDS)]
     groups = 1 + (words.agg(F.sum("n")).first()[0] or 0) // group_suffixes
-    phrases = written(_count_phrases(docs, _frequent_filter(spark, words), hot, groups, min_count), f"{folder}/phrases")
+    pairs = _frequent_pairs(docs, _bit_filter(words, WORD_BITS), groups, min_count)
+    phrases = written(_count_phrases(docs, _bit_filter(pairs, PAIR_BITS), hot, groups, min_count), f"{folder}/phrases")
 
     size = F.size("words")
     longer = phrases.filter(size > 2).select("n", F.explode(F.array(
