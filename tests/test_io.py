@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import os
 
@@ -79,3 +81,33 @@ def test_grouped_snapshots_overwrite_only_their_groups(spark, scratch_dir):
     lines = [json.loads(x) for f in os.listdir(folder) if f.endswith(".json")
              for x in open(os.path.join(folder, f), encoding="utf-8")]
     assert lines == [{"v": 9, "t": "y"}]
+
+
+def test_quoted_line_breaks_span_blocks(spark, scratch_dir):
+    # Made-up records; every third city has line breaks, commas or quotes, and blocks of 4 KB cut some of them.
+    cities = ["Lima", 'Lima\nCentro, "alto"\n\n', 'a ""\n"b', "", "x" * 3000 + "\n" + "y" * 3000]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator="\n")
+    expected = [(str(i), cities[i % 5]) for i in range(400)]
+    writer.writerows([("id", "city"), *expected])
+    _write(scratch_dir, "cities.csv", text.getvalue())
+    _write(scratch_dir, "windows.csv", 'city,id\r\n"a\r\nb",1\r\nc,2\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scan = read_csv_folder(spark, scratch_dir, ["id", "city"])
+        rows = sorted((r.source_file, r.line_no, r.id, r.city) for r in scan.rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == [*(("cities.csv", i + 2, *row) for i, row in enumerate(expected)),
+                    ("windows.csv", 2, "1", "a\r\nb"), ("windows.csv", 3, "2", "c")]
+
+
+def test_damaged_files_are_named_and_left_out(spark, scratch_dir):
+    _write(scratch_dir, "good.csv", "a,b\n1,2\n")
+    _write(scratch_dir, "open.csv", 'a,b\n1,"2\n3,4\n')
+    with open(os.path.join(scratch_dir, "bytes.csv"), "wb") as fh:
+        fh.write(b"a,b\n1,2\n\xff")
+    scan = read_csv_folder(spark, scratch_dir, ["a", "b"])
+    assert [(r.a, r.b, r.source_file) for r in scan.rows.collect()] == [("1", "2", "good.csv")]
+    assert {r.source_file: r.damage for r in scan.files.collect()} == {
+        "good.csv": None, "open.csv": "ends inside quotes", "bytes.csv": "not valid UTF-8"}
