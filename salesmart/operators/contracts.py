@@ -181,6 +181,34 @@ def quarantine(df: DataFrame, feed: str) -> DataFrame:
                           F.lit(feed).alias("feed"))
 
 
+def judge(df: DataFrame, feed: str) -> DataFrame:
+    """Every row with its ``verdict``, parsed once: ``accepted`` and ``rejected`` take the two sides apart.
+
+    Rejected rows also keep each original field as ``raw_<name>``. Written with a partition
+    per verdict, either side can be read without the other.
+    """
+    names = [f.name for f in CONTRACTS[feed]]
+    failed = F.size("reasons") > 0
+    checked = check(df, feed, keep_raw=True)
+    return checked.select(*[c for c in checked.columns if not c.startswith("raw_")],
+                          *[F.when(failed, F.col(f"raw_{n}")).alias(f"raw_{n}") for n in names],
+                          F.when(failed, F.lit("rejected")).otherwise(F.lit("accepted")).alias("verdict"))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The accepted rows of ``judge``, as ``validate`` gives them."""
+    columns = [c for c in judged.columns if c not in ("reasons", "verdict") and not c.startswith("raw_")]
+    return judged.filter(F.col("verdict") == "accepted").select(*columns)
+
+
+def rejected(judged: DataFrame, feed: str) -> DataFrame:
+    """The rejected rows of ``judge``, as ``quarantine`` gives them."""
+    names = [f.name for f in CONTRACTS[feed]]
+    extra = [c for c in accepted(judged).columns if c not in names]
+    return judged.filter(F.col("verdict") == "rejected").select(
+        *[F.col(f"raw_{n}").alias(n) for n in names], *extra, "reasons", F.lit(feed).alias("feed"))
+
+
 def rejected_rows(feeds: RawFeeds) -> DataFrame:
     """One row per failing input row of the four feeds: feed, file, line, reasons."""
     parts = [quarantine(feeds.feed(feed), feed).select("feed", "source_file", "line_no", "reasons")
@@ -196,5 +224,5 @@ def validated_feeds(feeds: RawFeeds) -> RawFeeds:
     return RawFeeds(**{feed: validate(feeds.feed(feed), feed) for feed in FEEDS})
 
 
-__all__ = ["FEEDS", "CONTRACTS", "Field", "LINEAGE", "check", "validate", "quarantine", "rejected_rows",
-           "validated_feeds", "rules"]
+__all__ = ["FEEDS", "CONTRACTS", "Field", "LINEAGE", "check", "validate", "quarantine", "judge", "accepted",
+           "rejected", "rejected_rows", "validated_feeds", "rules"]

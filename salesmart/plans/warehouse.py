@@ -3,9 +3,9 @@
 Layout below the warehouse folder (all Parquet, partitioned by the ``run_id``
 of the load that wrote them; every row also carries its ``batch_id``):
 
-- ``validated/<feed>``: accepted feed rows with parsed values (read back by every
-  later step, so the raw feeds are scanned once per load);
-- ``quarantine/<feed>``: rejected feed rows with every original field and reasons;
+- ``checked/<feed>``: every feed row, parsed once and partitioned by ``verdict``: accepted rows
+  with parsed values, which every later step reads back, and rejected ones with all original
+  fields and the reasons;
 - ``staging/stg_<feed>``: accepted rows as text with source and load time;
 - ``dim_date`` (written once), ``dim_category``, ``dim_customer``, ``dim_product``;
 - ``line_outcomes``: every validated line with its outcome (fact, skipped,
@@ -122,13 +122,9 @@ def _stage(validated: RawFeeds, loaded_at: dt.datetime) -> dict[str, DataFrame]:
 
 
 def _intake(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str) -> RawFeeds:
-    """Validate, quarantine and stage feeds that carry their batch; return the validated rows read back."""
-    validated = {}
-    for feed in contracts.FEEDS:
-        raw = feeds.feed(feed)
-        validated[feed] = wh.write(contracts.validate(raw, feed), f"validated/{feed}", run_id)
-        wh.write(contracts.quarantine(raw, feed), f"quarantine/{feed}", run_id)
-    validated = RawFeeds(**validated)
+    """Check and stage feeds that carry their batch; return the accepted rows read back."""
+    validated = RawFeeds(**{feed: contracts.accepted(wh.write(
+        contracts.judge(feeds.feed(feed), feed), f"checked/{feed}", run_id, "verdict")) for feed in contracts.FEEDS})
     for feed, df in _stage(validated, loaded_at).items():
         wh.write(df, f"staging/stg_{feed}", run_id)
     return validated
@@ -211,11 +207,9 @@ def _has_new_lines(wh: Warehouse, feeds: RawFeeds) -> bool:
     """Whether a feed has file lines that no published run has accepted or quarantined."""
     line = ["source_file", "line_no"]
     for feed in contracts.FEEDS:
-        new = feeds.feed(feed).select(*line)
-        for table in ("validated", "quarantine"):
-            seen = wh.published(f"{table}/{feed}")
-            if seen is not None:
-                new = new.join(seen.select(*line), line, "left_anti")
+        new, seen = feeds.feed(feed).select(*line), wh.published(f"checked/{feed}")
+        if seen is not None:
+            new = new.join(seen.select(*line), line, "left_anti")
         if not new.isEmpty():
             return True
     return False
@@ -338,8 +332,8 @@ def batch_outcomes(spark: SparkSession, path: str) -> DataFrame:
     judged = lines.join(entered, ["order_id", "product_id"], "left").select(
         BATCH, F.when(late | (F.col("outcome") == "skipped"), F.lit("skipped"))
         .when(F.col("outcome") == "fact", F.lit("entered")).otherwise(F.col("reason")).alias("result"))
-    days = [wh.published(f"validated/{feed}") for feed in contracts.FEEDS]
-    days = reduce(DataFrame.unionByName, [df.select(BATCH) for df in days if df is not None]).distinct()
+    days = [wh.published(f"checked/{feed}") for feed in contracts.FEEDS]
+    days = reduce(DataFrame.unionByName, [contracts.accepted(df).select(BATCH) for df in days if df is not None]).distinct()
     rows = judged.unionByName(days.withColumn("result", F.lit(None).cast("string")))
     return rows.groupBy(F.to_date(BATCH).alias("batch_date")).agg(
         F.count("result").alias("lines_in"),
