@@ -140,7 +140,7 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars
     wanted = rows.groupBy("lang", place.alias("place")).agg(F.min("hash").alias("hash")).select("lang", "hash")
     start = F.pmod(F.shiftright("hash", 20), F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1
     passage = F.substring("text", start.cast("int"), F.lit(passage_chars))
-    found = rows.join(wanted, ["lang", "hash"]).select("lang", "hash", passage.alias("passage")).dropDuplicates(["lang", "hash"])
+    found = rows.select("lang", "hash", passage.alias("passage")).join(wanted, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     texts: dict[str, list[str]] = {}
     for r in sorted(found.collect()):
         texts.setdefault(r.lang, []).append(r.passage)
