@@ -23,6 +23,7 @@ Keys that only two points share are all searched at first, and never again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ LEAF = 16
 MAX_POINTS = 2048
 SEARCHES = 3
 SALTS = 32
+KEY_RANGES = 4
 
 
 def size_classes(similarity: float, up_to: int) -> np.ndarray:
@@ -259,9 +261,14 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
     nodes = sets.join(firsts, ["set_hash", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "keys", "needs")
     nodes = _written(spark, nodes, f"{folder}/nodes")
     keys = nodes.select("node", F.posexplode("keys").alias("place", "keys")).select(F.explode("keys").alias("key"), "node", "place")
-    blocks = _written(spark, keys.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key"), f"{folder}/blocks")
-    shared = _written(spark, keys.join(blocks, "key").distinct(), f"{folder}/shared")
+    # One range of keys after another: the shuffle files of the last one are gone when the next begins.
+    shared = []
+    for i in range(KEY_RANGES):
+        own = keys.filter(F.col("key") % KEY_RANGES == i)
+        blocks = own.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("key")
+        blocks = _written(spark, blocks, f"{folder}/blocks-{i}")
+        shared.append(_written(spark, own.join(blocks, "key").distinct(), f"{folder}/shared-{i}"))
+    shared = reduce(DataFrame.unionByName, shared)
     needs = nodes.select("node", F.posexplode("needs").alias("place", "need"))
     able = shared.groupBy("node", "place").count().join(needs, ["node", "place"]).filter("count >= need")
     able = _written(spark, able.select("node", "place").distinct(), f"{folder}/able")
@@ -323,6 +330,10 @@ def link_documents(docs: DataFrame, size: int = 3, similarity: float = 0.9) -> D
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their group; repeated rows give one. Columns stay."""
+    """The rows of ``docs`` whose doc_id names their group; columns stay.
+
+    Repeated rows give one, different texts that share a doc_id all stay, and so do rows without a doc_id.
+    """
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return named.unionByName(docs.filter("doc_id is null"))

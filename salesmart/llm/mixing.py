@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.written import free_name
 from salesmart.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,7 +86,8 @@ def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id are each taken that often; columns stay as they are.
     """
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0))).cast("int").alias("_copies"))
-    rows = docs.join(copies.filter("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    id_, number, copy = (free_name(docs, c) for c in ("_id", "_copies", "_copy"))
+    copies = mix.groupBy(F.col("doc_id").alias(id_)).agg(
+        F.max(F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0))).cast("int").alias(number))
+    rows = docs.join(copies.filter(F.col(number) > 0), F.col("doc_id").eqNullSafe(F.col(id_)))
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), number))).select(*docs.columns)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import Hasher, is_space, text_slices, window_hashes
@@ -170,6 +170,53 @@ def calibrate(good: np.ndarray, bad: np.ndarray, good_cost: float = GOOD_COST) -
     return float(scores[best] + scores[best + 1]) / 2 if best + 1 < len(scores) else float("inf")
 
 
+def _marks(labels: DataFrame, max_labelled: int) -> DataFrame:
+    """Labelled doc_ids with their ``quality``, thinned out by a hash to about one and a half times as many as are wanted."""
+    marks = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return marks.filter(_place() < 1_000_000 * 1.5 * max_labelled / max(labels.count(), 1))
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+
+
+def _fit(counts: DataFrame, max_labelled: int) -> tuple[IsolationForest, float] | None:
+    """A forest and its threshold from labelled rows (doc_id, ``COUNTS``, quality); None without good ones."""
+    known = counts.orderBy(_place(), "doc_id", *COUNTS).limit(max_labelled).select(*COUNTS, "quality").toPandas()
+    rows, good = features({c: known[c].to_numpy() for c in COUNTS}), known["quality"].to_numpy() == 1
+    if good.sum() < 2:
+        return None
+    # Fitted on every other good document, calibrated on the rest.
+    order = np.flatnonzero(good)
+    forest = IsolationForest(rows[order[::2]])
+    return forest, calibrate(forest.scores(rows[order[1::2]]), forest.scores(rows[~good]))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    The forest is fitted first, on labelled documents alone; then one pass over the texts
+    counts, judges and filters, so that no text is shuffled.
+    """
+    ship_package(docs.sparkSession)
+    # At most about 1.5 * max_labelled ids, so they can be sent to every task.
+    marks = F.broadcast(_marks(labels, max_labelled))
+    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
+    fitted = _fit(rule_statistics(docs.join(marks, "doc_id", "left_semi")).filter(~failed).join(marks, "doc_id"), max_labelled)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for first, data, documents in text_slices(batch.column("text")):
+                counts = text_counts(hasher, data, documents)
+                kept = (counts["n_words"] >= MIN_WORDS) & (counts["n_repeat_words"] <= MAX_REPEATED_SHARE * counts["n_words"])
+                if fitted:
+                    kept &= fitted[0].scores(features(counts)) < fitted[1]
+                yield batch.slice(first, len(kept)).filter(pa.array(kept))
+
+    return docs.mapInArrow(judge, docs.schema)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Rule statistics, the plain rules' verdict and the forest's for every document.
 
@@ -185,20 +232,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     rule_statistics(docs).write.parquet(path)
     counts = spark.read.parquet(path).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
-    marks = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    # The hash thins the rows out before they are ordered, so that tasks don't each send as many as are wanted in all.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    marks = marks.filter(place < 1_000_000 * 1.5 * max_labelled / max(labels.count(), 1))
-    known = counts.filter(~F.col("base_failed")).join(marks, "doc_id").orderBy(
-        place, "doc_id", *COUNTS).limit(max_labelled).select(*COUNTS, "quality").toPandas()
-    rows, good = features({c: known[c].to_numpy() for c in COUNTS}), known["quality"].to_numpy() == 1
-    if good.sum() < 2:
+    fitted = _fit(counts.filter(~F.col("base_failed")).join(_marks(labels, max_labelled), "doc_id"), max_labelled)
+    if fitted is None:
         return counts.select("doc_id", *COUNTS, "base_failed", F.lit(None).cast("double").alias("score"),
                              (~F.col("base_failed")).alias("kept"))
-    # Fitted on every other good document, calibrated on the rest.
-    order = np.flatnonzero(good)
-    forest = IsolationForest(rows[order[::2]])
-    threshold = calibrate(forest.scores(rows[order[1::2]]), forest.scores(rows[~good]))
+    forest, threshold = fitted
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.written import free_name
 from salesmart.session import new_work_dir
 
 # Kind: pattern, group that holds the secret, its least length.
@@ -110,8 +111,9 @@ def mask_live_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with every live secret's value replaced by ``MASK``; all rows and columns stay."""
     values = secrets.filter("live").groupBy("doc_id", "text_hash").agg(F.collect_set("value").alias("values"))
     # Longest first, so that a value within another one doesn't break it up.
-    values = values.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_sort(
-        "values", lambda a, b: F.length(b) - F.length(a)).alias("_values"))
-    masked = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    joined = docs.join(values, docs["doc_id"].eqNullSafe(values["_id"]) & (F.xxhash64(docs["text"]) == values["_hash"]), "left")
-    return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    id_, hash_, found = (free_name(docs, c) for c in ("_id", "_hash", "_values"))
+    values = values.select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_), F.array_sort(
+        "values", lambda a, b: F.length(b) - F.length(a)).alias(found))
+    masked = F.aggregate(found, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    joined = docs.join(values, docs["doc_id"].eqNullSafe(values[id_]) & (F.xxhash64(docs["text"]) == values[hash_]), "left")
+    return joined.withColumn("text", F.when(F.col(found).isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
