@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.llm import quality
 from salesmart.llm.jaccard_join import link_documents, one_per_group
 from salesmart.llm.jobs import document_weights, read_documents
 from salesmart.llm.mixing import mix_sources, take_documents
 from salesmart.llm.packing import pack_documents
-from salesmart.llm.quality import judge_quality
 from salesmart.llm.secret_scan import find_secrets, mask_live_secrets
 from salesmart.llm.token_ids import default_tokenizer
 from salesmart.session import new_work_dir
@@ -21,8 +21,7 @@ from salesmart.session import new_work_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    verdicts = judge_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return quality.keep_good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
