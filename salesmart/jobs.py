@@ -18,6 +18,7 @@ from salesmart.operators import (analytics, api, comparisons, contracts, identit
                                  staging, star)
 from salesmart.plans import exports
 from salesmart.plans import full_run as full_run_plan
+from salesmart.plans import new_files
 from salesmart.plans import store as store_plan
 from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
@@ -426,6 +427,16 @@ def warehouse_rerun(spark: SparkSession, folder: str, cut: dt.datetime = dt.date
     return warehouse_plan.fact_by_run(spark, path)
 
 
+def new_files_load(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Load the files that arrived before ``cut`` into a fresh warehouse, then those that are new or
+    changed among all files; return what became of each file."""
+    path, feeds = new_work_dir(spark, "warehouse"), read_feeds(spark, folder)
+    early = RawFeeds(**{f: feeds.feed(f).filter(F.col("received_at") < F.lit(cut)) for f in contracts.FEEDS})
+    for rows in (early, feeds):
+        new_files.load_new_files(spark, rows, path)
+    return new_files.ledger_report(spark, path)
+
+
 def incremental_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every arrival day into a fresh normalised store and report each day and table."""
     path = new_work_dir(spark, "store")

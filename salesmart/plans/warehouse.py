@@ -121,7 +121,7 @@ def _stage(validated: RawFeeds, loaded_at: dt.datetime) -> dict[str, DataFrame]:
     return out
 
 
-def _intake(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str) -> RawFeeds:
+def check_and_stage(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str) -> RawFeeds:
     """Check and stage feeds that carry their batch; return the accepted rows read back."""
     validated = RawFeeds(**{feed: contracts.accepted(wh.write(
         contracts.judge(feeds.feed(feed), feed), f"checked/{feed}", run_id, "verdict")) for feed in contracts.FEEDS})
@@ -133,7 +133,7 @@ def _intake(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str)
 DIMENSIONS = ["dim_category", "dim_customer", "dim_product"]
 
 
-def _load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calendar,
+def load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calendar,
                many_batches: bool) -> dict[str, DataFrame]:
     """Write the run's dimension deltas, line outcomes and fact rows."""
     spark = wh.spark
@@ -235,8 +235,8 @@ def warehouse_load(spark: SparkSession, feeds: RawFeeds, path: str, batch_id: st
             return _skipped_report(spark, feeds)
         batch_id = f"{batch_id}-{run_id}"
     tagged = RawFeeds(**{f: star.with_batch(feeds.feed(f), F.lit(batch_id)) for f in contracts.FEEDS})
-    validated = _intake(wh, tagged, loaded_at, run_id)
-    written = _load_star(wh, validated, run_id, calendar, many_batches=False)
+    validated = check_and_stage(wh, tagged, loaded_at, run_id)
+    written = load_star(wh, validated, run_id, calendar, many_batches=False)
     if with_store:
         store_results(wh, validated, run_id)
     report = _star_report(spark, validated, written)
@@ -277,8 +277,8 @@ def incremental_load(spark: SparkSession, feeds: RawFeeds, path: str, max_batche
     if not pending:
         return []
     run_id = new_run_id()
-    validated = _intake(wh, batch_days(feeds, pending), loaded_at, run_id)
-    _load_star(wh, validated, run_id, calendar, many_batches=True)
+    validated = check_and_stage(wh, batch_days(feeds, pending), loaded_at, run_id)
+    load_star(wh, validated, run_id, calendar, many_batches=True)
     wh.log(pending, run_id, "warehouse", loaded_at)
     return pending
 
