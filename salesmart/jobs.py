@@ -24,7 +24,7 @@ from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
 from salesmart.sinks import files
 from salesmart.sources import sql
-from salesmart.sources.tables import API_TABLE, RAW_TABLES, RawFeeds, read_api_log, read_feeds
+from salesmart.sources.tables import API_TABLE, RAW_TABLES, RawFeeds, read_api_log, read_available, read_feeds
 
 
 def _new_star(spark: SparkSession, folder: str) -> star.Star:
@@ -445,8 +445,13 @@ def incremental_store_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Write snapshots, summary, store, staging and star in one run; return the rows of each target."""
-    return full_run_plan.full_run(spark, read_feeds(spark, folder), read_api_log(spark, folder), new_work_dir(spark, "run"))
+    """Write snapshots, summary, store, staging and star in one run; return the rows of each target.
+
+    A table that can't be read counts as empty and is named in ``failed_sources``; the others load.
+    """
+    path, (feeds, log, failures) = new_work_dir(spark, "run"), read_available(spark, folder)
+    failures.write.json(f"{path}/failed_sources")
+    return full_run_plan.full_run(spark, feeds, log, path)
 
 
 def normalized_load(spark: SparkSession, folder: str) -> DataFrame:

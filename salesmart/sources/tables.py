@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 LINEAGE = ["source_file", "line_no", "received_at"]
@@ -67,6 +69,27 @@ def read_feeds(spark: SparkSession, folder: str) -> RawFeeds:
     })
 
 
+API_SCHEMA = ("response_id long, fetch_id long, endpoint string, attempt int, status int, requested_at timestamp, "
+              "body string")
+
+
+def read_available(spark: SparkSession, folder: str) -> tuple[RawFeeds, DataFrame, DataFrame]:
+    """The raw feeds and the REST log, with an empty table for each one that is missing or unreadable.
+
+    Also returns the failures, one row each: source and error.
+    """
+    tables, failures = {}, []
+    for source, table in {**RAW_TABLES, "api": API_TABLE}.items():
+        columns = API_COLUMNS if source == "api" else RAW_COLUMNS[source] + LINEAGE
+        try:
+            tables[source] = _read(spark, folder, table, columns)
+        except (PySparkException, Py4JJavaError) as err:  # the latter for files that are no tables
+            failures.append((table, " ".join(str(err).splitlines()[:2])))
+            tables[source] = spark.createDataFrame([], API_SCHEMA if source == "api" else ", ".join(
+                [*(f"{c} string" for c in RAW_COLUMNS[source]), "source_file string, line_no int, received_at timestamp"]))
+    return RawFeeds(*(tables[feed] for feed in RAW_TABLES)), tables["api"], spark.createDataFrame(failures, "source string, error string")
+
+
 def read_api_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read the REST attempt log."""
     return _read(spark, folder, API_TABLE, API_COLUMNS)

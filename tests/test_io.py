@@ -12,6 +12,7 @@ from salesmart.operators import contracts
 from salesmart.plans import exports
 from salesmart.sinks import files
 from salesmart.sources.csv_files import read_csv_folder
+from salesmart.sources.tables import read_available
 
 COLUMNS = ["order_id", "product_id", "quantity", "total_price", "unit_price"]
 
@@ -111,3 +112,11 @@ def test_damaged_files_are_named_and_left_out(spark, scratch_dir):
     assert [(r.a, r.b, r.source_file) for r in scan.rows.collect()] == [("1", "2", "good.csv")]
     assert {r.source_file: r.damage for r in scan.files.collect()} == {
         "good.csv": None, "open.csv": "ends inside quotes", "bytes.csv": "not valid UTF-8"}
+
+
+def test_unreadable_tables_are_named_and_empty(spark, scratch_dir):
+    raw(spark, "customers", [customer()]).write.parquet(f"{scratch_dir}/raw_customers.parquet")
+    _write(scratch_dir, "raw_products.parquet", "not a table")
+    feeds, log, failures = read_available(spark, scratch_dir)
+    assert (feeds.customers.count(), feeds.products.count(), feeds.order_lines.count(), log.count()) == (1, 0, 0, 0)
+    assert {r.source for r in failures.collect()} == {"raw_products", "raw_orders", "raw_order_lines", "api_responses"}
