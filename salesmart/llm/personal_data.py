@@ -10,7 +10,9 @@ verdicts train a logistic classifier that decides which proposed spans are repor
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPELLED = re.compile(r"[A-Za-z0-9._-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]+)+")
+_SPELLED_DOMAIN = re.compile(r"[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]+)+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # Words that announce personal data, and words that announce other numbers.
@@ -44,13 +46,19 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _name_start(text: str, end: int, done: int, marks: str) -> int:
+    """Where the run of ASCII letters, digits and ``marks`` before ``end`` starts, not before ``done``."""
+    first = end
+    while first > done and (text[first - 1] in marks or text[first - 1].isascii() and text[first - 1].isalnum()):
+        first -= 1
+    return first
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     # Found from the @ outwards, so that long words without one cost nothing.
     done, at = 0, text.find("@")
     while at >= 0:
-        first = at
-        while first > done and (text[first - 1] in "._%+-" or text[first - 1].isascii() and text[first - 1].isalnum()):
-            first -= 1
+        first = _name_start(text, at, done, "._%+-")
         m = _DOMAIN.match(text, at) if first < at else None
         if m:
             yield first, m.end()
@@ -58,6 +66,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _spelled_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses like ``name (at) host (dot) org``, found from the bracket outwards."""
+    done = 0
+    for m in _SPELLED_DOMAIN.finditer(text):
+        end = m.start() - (m.start() > done and text[m.start() - 1] == " ")
+        first = _name_start(text, end, done, "._-")
+        if first < end:
+            yield first, m.end()
+            done = m.end()
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every base and proposed span, in order."""
     spans = [(a, 0, b) for a, b in _emails(text)]
@@ -75,13 +94,13 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             numbers.append((m.start(), 4, m.end()))
     if "+" in text:
         spans += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
-    if "(at" in text or "[at" in text or "(AT" in text or "[AT" in text:
-        numbers += [(m.start(), 5, m.end()) for m in _SPELLED.finditer(text)]
+    numbers += [(a, 5, b) for a, b in _spelled_addresses(text)]
     # A proposed span inside a reported one, or inside a longer word, is no span of its own.
     word = lambda i: 0 <= i < len(text) and text[i].isalnum()
     taken = sorted(spans)
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
     for a, kind, b in numbers:
-        if not word(a - 1) and not word(b) and not any(x < b and a < y for x, _, y in taken):
+        if not word(a - 1) and not word(b) and reach[bisect_left(starts, b)] <= a:
             spans.append((a, kind, b))
     return sorted(spans)
 

@@ -114,6 +114,35 @@ def test_personal_data(documents):
     assert rows[0].spans.startswith("email:5:25")
 
 
+def plain_spans(text):
+    """All base spans and spelled-out addresses by the plain patterns, which take quadratic time on long words."""
+    digits = lambda s: [int(c) for c in s if c.isdigit()]
+    luhn = lambda d: sum(sum(divmod(x * (1 + i % 2), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: max(map(int, s.split("."))) < 256),
+             (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15)]
+    base = sorted((m.start(), k, m.end()) for k, (p, ok) in enumerate(rules) for m in re.finditer(p, text) if ok(m[0]))
+    spelled = r"[A-Za-z0-9._-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]+)+"
+    inside = lambda i: 0 <= i < len(text) and text[i].isalnum()
+    return base, [(m.start(), 5, m.end()) for m in re.finditer(spelled, text) if not inside(m.start() - 1) and not inside(m.end())
+                  and not any(a < m.end() and m.start() < b for a, _, b in base)]
+
+
+def test_personal_spans_equal_the_plain_patterns():
+    # Random strings of made-up pieces; none is a real address or number.
+    rng, pieces = random.Random(7), ["ab", "-", "_", ".", " ", "(at)", "[AT]", "(dot)", "@", "é", "+1", "4539 5787", " 6362 1486", "10.1", "7", "(", ")"]
+    kinds = set()
+    for _ in range(30_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(3, 14)))
+        found, (base, spelled) = personal_data.find_spans(text), plain_spans(text)
+        assert [s for s in found if s[1] < 4] == base and [s for s in found if s[1] == 5] == spelled, text
+        kinds.update(kind for _, kind, _ in found)
+    assert kinds == set(range(6))
+    for text in ("x" * 1_000_000 + "(at)", "1234567890, a@b.example " * 40_000):
+        assert {kind for _, kind, _ in personal_data.find_spans(text)} <= {0, 4}
+
+
 def test_quality_on_held_out_documents(spark, small):
     docs, labels = spark.read.parquet(f"{small}/documents.parquet"), spark.read.parquet(f"{small}/labels.parquet")
     judged = quality.judge_quality(docs, labels.filter("doc_id % 2 = 0"))
