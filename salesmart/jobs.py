@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import (analytics, api, comparisons, contracts, identity, normalized, quality, runs,
                                  staging, star)
-from salesmart.plans import exports
+from salesmart.plans import exports, figures
 from salesmart.plans import full_run as full_run_plan
 from salesmart.plans import new_files
 from salesmart.plans import store as store_plan
+from salesmart.plans import strict_load
 from salesmart.plans import warehouse as warehouse_plan
 from salesmart.session import new_work_dir
 from salesmart.sinks import files
@@ -236,6 +237,30 @@ def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.customer_changes(validate_customers(spark, folder))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several steps read into a fresh folder and read it back."""
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fact_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of customers' contact data and tie each sale to what was known on its date."""
+    s = _star(spark, folder)
+    history = comparisons.customer_history(s.dim_customer, customer_changes(spark, folder))
+    return comparisons.sales_with_contacts(s.facts, _written(history, "customer_history"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.revenue_restatement(_star(spark, folder).facts, validate_orders(spark, folder))
+
+
+def stock_runout(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    s = _star(spark, folder)
+    sold = _written(analytics.units_per_day(s.facts), "units_per_day")
+    return analytics.stock_runout(sold, s.dim_product, validate_products(spark, folder), days)
+
+
 def store_warehouse_differences(spark: SparkSession, folder: str) -> DataFrame:
     """What an order bought by the store's lines against the sales fact."""
     return comparisons.store_warehouse_differences(load_order_lines(spark, folder), _star(spark, folder).facts)
@@ -417,6 +442,27 @@ def fact_by_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.batch_outcomes(spark, path)
 
 
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every arrival day into a fresh warehouse and show how the headline figures grew from day to day."""
+    path = new_work_dir(spark, "warehouse")
+    warehouse_plan.incremental_load(spark, read_feeds(spark, folder), path)
+    figures.update_figures(spark, path)
+    return figures.figures_by_batch(spark, path)
+
+
+def annual_report(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Load a fresh warehouse and compare ``year`` with the year before, reading only their sales."""
+    path = new_work_dir(spark, "warehouse")
+    warehouse_plan.warehouse_load(spark, read_feeds(spark, folder), path, with_store=False)
+    customers = warehouse_plan.Warehouse(spark, path).published("dim_customer")
+    return analytics.annual_report(warehouse_plan.sales_of_years(spark, path, year - 1, year), customers, year)
+
+
+def strict_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a fresh warehouse without the order files that have an unreadable date; report every order file."""
+    return strict_load.strict_load(spark, read_feeds(spark, folder), new_work_dir(spark, "warehouse"))
+
+
 def warehouse_rerun(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Load the files that arrived before ``cut``, then all files, into one fresh warehouse;
     return the fact rows with the run that wrote them."""

@@ -365,3 +365,47 @@ def stock_value_by_category(store_products: DataFrame) -> DataFrame:
         F.sum("stock").cast("bigint").alias("stock_units"),
         F.sum(F.col("price") * F.col("stock")).cast(REVENUE).alias("stock_value"))
     return out.orderBy(F.desc("stock_value"), "category")
+
+
+def annual_report(facts: DataFrame, dim_customer: DataFrame, year: int) -> DataFrame:
+    """Sales of ``year`` against the year before by quarter, category and country, with every subtotal.
+
+    Null stands for all quarters, categories or countries. The fact is summed per customer first,
+    so the subtotals are made of far fewer rows. ``growth`` is null where the year before had no revenue.
+    """
+    sold, quarter = F.expr("date_key div 10000"), F.expr("cast((date_key div 100 % 100 + 2) div 3 as int)")
+    rows = (facts.filter(sold.between(year - 1, year))
+            .groupBy("customer_id", "category", quarter.alias("quarter"), (sold == year).alias("now"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("line_total").cast(REVENUE).alias("amount")))
+    cube = rows.join(dim_customer.select("customer_id", "country"), "customer_id").cube("quarter", "category", "country")
+    of = lambda value, now=True: F.when(F.col("now") == now, F.col(value))
+    revenue = lambda now: F.coalesce(F.sum(of("amount", now)), F.lit(0)).cast(REVENUE)
+    out = cube.agg(F.coalesce(F.sum(of("n")), F.lit(0)).cast("bigint").alias("lines"),
+                   F.count_distinct(of("customer_id")).alias("customers"),
+                   revenue(True).alias("revenue"), revenue(False).alias("revenue_before"))
+    return out.withColumn("growth", _ratio("revenue", "revenue_before") - 1)
+
+
+def units_per_day(facts: DataFrame) -> DataFrame:
+    """Units sold per product and sale date."""
+    return facts.groupBy("product_id", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("date")).agg(_units())
+
+
+def stock_runout(sold: DataFrame, dim_product: DataFrame, products_v: DataFrame, days: int = 90) -> DataFrame:
+    """What is left of each product's last stock count after later sales, and for how many days.
+
+    ``sold`` is the result of ``units_per_day``; pass it written, since it is read twice. The pace is
+    that of the last ``days`` days up to the latest sale of any product. ``days_left`` is 0 without
+    stock, and null for stock that didn't sell in that time.
+    """
+    last = F.max_by(F.struct("stock", F.to_date("received_at").alias("counted_on")), F.struct("received_at", "source_file", "line_no"))
+    counts = (dim_product.select("product_id").join(products_v.groupBy("product_id").agg(last.alias("c")), "product_id")
+              .select("product_id", "c.*"))
+    recent = F.col("date") > F.date_sub(sold.select(F.max("date")).scalar(), days)
+    after = F.col("date") > F.col("counted_on")
+    units = counts.join(sold, "product_id", "left").groupBy("product_id", "counted_on", "stock").agg(
+        F.coalesce(F.sum(F.when(after, F.col("units"))), F.lit(0)).cast("bigint").alias("sold_since"),
+        (F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0)).cast("double") / days).alias("daily_units"))
+    left = units.withColumn("remaining", F.col("stock") - F.col("sold_since"))
+    return left.select("product_id", "counted_on", "stock", "sold_since", "remaining", "daily_units",
+                       F.when(F.col("remaining") <= 0, F.lit(0.0)).otherwise(_ratio("remaining", "daily_units")).alias("days_left"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import parse_iso_date
 from salesmart.operators.first_wins import SOURCE_ORDER
 from salesmart.operators.star import customer_candidates
 
@@ -30,6 +31,53 @@ def customer_changes(customers_v: DataFrame) -> DataFrame:
         *[F.col(f"before.{c}").alias(f"old_{c}") for c in CONTACT_COLUMNS], *CONTACT_COLUMNS, "source_file", "line_no")
 
 
+def customer_history(dim_customer: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of a customer's contact data with its period: known from one date until before another.
+
+    Version 1 is the dimension's row and is known from the start; each of the ``customer_changes``
+    gives the next. A version that was replaced on its first day has an empty period.
+    """
+    known_from = F.to_date("changed_at").alias("known_from")
+    order = ["changed_at", "source_file", "line_no"]
+    first = dim_customer.select("customer_id", *CONTACT_COLUMNS, F.lit(None).cast("date").alias("known_from"),
+                                F.struct(*[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in order]).alias("place"))
+    later = changes.select("customer_id", *CONTACT_COLUMNS, known_from, F.struct(*order).alias("place"))
+    by_customer = Window.partitionBy("customer_id").orderBy("place")
+    return first.unionByName(later).select(
+        "customer_id", F.row_number().over(by_customer).alias("version"), *CONTACT_COLUMNS, "known_from",
+        F.lead("known_from").over(by_customer).alias("known_until"))
+
+
+def sales_with_contacts(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Every fact row with its customer's contact data as known on the sale date.
+
+    Pass a written ``history``, so that the sales of a frequent customer can be split over tasks.
+    """
+    date = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    known = ((F.col("known_from").isNull() | (F.col("known_from") <= F.col("sale_date")))
+             & (F.col("known_until").isNull() | (F.col("known_until") > F.col("sale_date"))))
+    return facts.withColumn("sale_date", date).join(history, "customer_id").filter(known).select(
+        "order_id", "product_id", "customer_id", "sale_date", "version", *CONTACT_COLUMNS, "line_total", "source_file", "line_no")
+
+
+def revenue_restatement(facts: DataFrame, orders_v: DataFrame) -> DataFrame:
+    """Revenue per month and status as loaded, and as it would be with each order's last readable header.
+
+    Customers and amounts stay as the fact has them, so both sides have the same totals.
+    """
+    amount = "decimal(22,2)"
+    last = orders_v.filter(parse_iso_date(F.col("order_date")).isNotNull()).groupBy("order_id").agg(
+        F.max_by(F.struct(F.substring("order_date", 1, 7).alias("month"), "status"), F.struct(*SOURCE_ORDER)).alias("restated"))
+    month = F.format_string("%04d-%02d", F.expr("date_key div 10000"), F.expr("date_key div 100 % 100"))
+    orders = facts.groupBy("order_id", F.struct(month.alias("month"), "status").alias("loaded")).agg(
+        F.count("*").alias("lines"), F.sum("line_total").cast(amount).alias("revenue")).join(last, "order_id")
+    sides = orders.select("lines", "revenue", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), f"{side}.month", f"{side}.status") for side in ("loaded", "restated")])))
+    total = lambda side, c, to: F.coalesce(F.sum(F.when(F.col("side") == side, F.col(c))), F.lit(0)).cast(to).alias(f"{side}_{c}")
+    return sides.groupBy("month", "status").agg(*[
+        total(side, c, to) for c, to in (("lines", "bigint"), ("revenue", amount)) for side in ("loaded", "restated")])
+
+
 def baskets(facts: DataFrame) -> DataFrame:
     """The distinct products of every order."""
     return facts.select("order_id", "product_id").distinct()

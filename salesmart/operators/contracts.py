@@ -185,11 +185,15 @@ def judge(df: DataFrame, feed: str) -> DataFrame:
     """Every row with its ``verdict``, parsed once: ``accepted`` and ``rejected`` take the two sides apart.
 
     Rejected rows also keep each original field as ``raw_<name>``. Written with a partition
-    per verdict, either side can be read without the other.
+    per verdict, either side can be read without the other. A column ``refusal`` (array of
+    strings, or null) gives further reasons to reject a row, for rules that look beyond it.
     """
     names = [f.name for f in CONTRACTS[feed]]
     failed = F.size("reasons") > 0
     checked = check(df, feed, keep_raw=True)
+    if "refusal" in df.columns:
+        reasons = F.array_union("reasons", F.coalesce("refusal", F.array().cast("array<string>")))
+        checked = checked.withColumn("reasons", reasons).drop("refusal")
     return checked.select(*[c for c in checked.columns if not c.startswith("raw_")],
                           *[F.when(failed, F.col(f"raw_{n}")).alias(f"raw_{n}") for n in names],
                           F.when(failed, F.lit("rejected")).otherwise(F.lit("accepted")).alias("verdict"))

@@ -458,3 +458,71 @@ FROM api_responses GROUP BY fetch_id"""
 SALES_BY_WEEKDAY = with_star(f"""
 SELECT d.weekday, d.day_name, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {_REV} AS revenue
 FROM facts f JOIN d_date d USING (date_key) GROUP BY d.weekday, d.day_name ORDER BY d.weekday""")
+
+ANNUAL_REPORT = with_star("""
+SELECT CAST(quarter AS INTEGER) AS quarter, category, country, count(*) FILTER (year = 2025) AS lines,
+       count(DISTINCT customer_id) FILTER (year = 2025) AS customers,
+       CAST(coalesce(sum(line_total) FILTER (year = 2025), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(sum(line_total) FILTER (year = 2024), 0) AS DECIMAL(22,2)) AS revenue_before,
+       CAST(coalesce(sum(line_total) FILTER (year = 2025), 0) AS DOUBLE)
+         / nullif(CAST(sum(line_total) FILTER (year = 2024) AS DOUBLE), 0) - 1 AS growth
+FROM facts JOIN d_date USING (date_key) JOIN d_customer USING (customer_id)
+WHERE year IN (2024, 2025) GROUP BY CUBE (quarter, category, country) HAVING count(*) > 0""")
+
+# Each sale takes the newest customer row up to its date, or else the customer's first row.
+FACT_CUSTOMER_HISTORY = with_star(f"""
+, rows AS (
+  SELECT customer_id, city, email, phone, CAST(received_at AS DATE) AS known_from,
+         row_number() OVER w AS place, lag((city, email, phone)) OVER w AS before
+  FROM v_customers
+  WHERE length(trim(first_name) || ' ' || trim(last_name)) <= 200 AND length(email) <= 200 AND length(phone) <= 100
+    AND length(city) <= 100 AND length(country) <= 100 AND length(coalesce(segment, 'General')) <= 50
+  WINDOW w AS (PARTITION BY customer_id ORDER BY {SOURCE_ORDER})),
+versions AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY place) AS INTEGER) AS version
+  FROM rows WHERE place = 1 OR (city, email, phone) IS DISTINCT FROM before),
+sales AS (SELECT f.*, d.date AS sale_date, row_number() OVER () AS sale FROM facts f JOIN d_date d USING (date_key))
+SELECT order_id, product_id, customer_id, sale_date, version, city, email, phone, line_total, source_file, line_no
+FROM sales JOIN versions USING (customer_id)
+WHERE version = 1 OR known_from <= sale_date
+QUALIFY row_number() OVER (PARTITION BY sale ORDER BY version DESC) = 1""".lstrip())
+
+REVENUE_RESTATEMENT = with_star(f"""
+, latest AS (
+  SELECT order_id, order_date[:7] AS month, status FROM v_orders WHERE {_iso_date('order_date')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, source_file DESC, line_no DESC) = 1),
+sides AS (
+  SELECT strftime(d.date, '%Y-%m') AS month, status, line_total AS loaded, NULL AS restated FROM facts JOIN d_date d USING (date_key)
+  UNION ALL SELECT l.month, l.status, NULL, line_total FROM facts JOIN latest l USING (order_id))
+SELECT month, status, count(loaded) AS loaded_lines, count(restated) AS restated_lines,
+       CAST(coalesce(sum(loaded), 0) AS DECIMAL(22,2)) AS loaded_revenue,
+       CAST(coalesce(sum(restated), 0) AS DECIMAL(22,2)) AS restated_revenue
+FROM sides GROUP BY month, status""".lstrip())
+
+STOCK_RUNOUT = with_star("""
+, counted AS (
+  SELECT product_id, CAST(received_at AS DATE) AS counted_on, stock FROM v_products SEMI JOIN d_product USING (product_id)
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, source_file DESC, line_no DESC) = 1),
+sales AS (SELECT product_id, date, quantity, max(date) OVER () AS latest FROM facts JOIN d_date USING (date_key)),
+units AS (
+  SELECT product_id, counted_on, stock, CAST(coalesce(sum(quantity) FILTER (date > counted_on), 0) AS BIGINT) AS sold_since,
+         coalesce(sum(quantity) FILTER (date > latest - 90), 0) / 90 AS daily_units
+  FROM counted LEFT JOIN sales USING (product_id) GROUP BY ALL)
+SELECT product_id, counted_on, stock, sold_since, stock - sold_since AS remaining, daily_units,
+       CASE WHEN stock <= sold_since THEN 0 ELSE (stock - sold_since) / nullif(daily_units, 0) END AS days_left
+FROM units""".lstrip())
+
+# The star as above, but headers come only from files whose dates can all be read.
+_READABLE = f"source_file NOT IN (SELECT source_file FROM v_orders WHERE {_iso_date('order_date')} IS NULL)"
+STRICT_FILE_LOAD = with_star(f"""
+, chosen AS (
+  SELECT order_id, source_file FROM v_orders WHERE {_READABLE}
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {SOURCE_ORDER}) = 1),
+sales AS (
+  SELECT c.source_file, count(*) AS fact_lines, {_REV} AS revenue FROM facts JOIN chosen c USING (order_id) GROUP BY c.source_file),
+files AS (
+  SELECT source_file, count(*) AS headers, count(*) FILTER (bad) AS bad_headers, min(line_no) FILTER (bad) AS first_bad_line
+  FROM (SELECT source_file, line_no, {_iso_date('order_date')} IS NULL AS bad FROM v_orders) GROUP BY source_file)
+SELECT source_file, headers, bad_headers, bad_headers > 0 AS refused, first_bad_line,
+       coalesce(fact_lines, 0) AS fact_lines, CAST(coalesce(revenue, 0) AS DECIMAL(22,2)) AS revenue
+FROM files LEFT JOIN sales USING (source_file)""".lstrip()).replace("AS rn FROM v_orders)", f"AS rn FROM v_orders WHERE {_READABLE})")

@@ -10,7 +10,8 @@ of the load that wrote them; every row also carries its ``batch_id``):
 - ``dim_date`` (written once), ``dim_category``, ``dim_customer``, ``dim_product``;
 - ``line_outcomes``: every validated line with its outcome (fact, skipped,
   rejected) and reason, partitioned by batch and outcome;
-- ``fact_sales``: accepted lines with their fact key;
+- ``fact_sales``: accepted lines with their fact key, also partitioned by ``sale_year``, so that a
+  report on a year reads only that year's files;
 - ``store/<table>``: the normalised store (single loads only), and ``store_rows/<table>``:
   its candidate rows with the reason of those refused;
 - ``load_report``: rows in, inserted, skipped and rejected per target (single loads only);
@@ -44,6 +45,7 @@ from salesmart.sources.tables import RawFeeds
 
 LOG_TABLE = "load_log"
 RUN = "run_id"
+YEAR = "sale_year"
 
 
 @dataclass(frozen=True)
@@ -80,13 +82,15 @@ class Warehouse:
     def logged_batches(self) -> list[str]:
         return sorted({batch for batch, _ in self._log_rows()})
 
+    def logged_runs(self) -> list[str]:
+        return sorted({run for _, run in self._log_rows()})
+
     def published(self, table: str) -> DataFrame | None:
         """Rows written by runs whose batches are logged."""
-        df = self.read(table)
-        runs = sorted({run for _, run in self._log_rows()})
+        df, runs = self.read(table), self.logged_runs()
         if df is None or not runs:
             return None
-        return df.filter(F.col(RUN).isin(runs)).drop(RUN)
+        return df.filter(F.col(RUN).isin(runs)).drop(RUN, YEAR)
 
     def of_run(self, table: str, run_id: str, like: DataFrame | None = None) -> DataFrame:
         """Rows this run wrote to a table (not yet published); empty with the
@@ -95,8 +99,8 @@ class Warehouse:
         if df is None or RUN not in df.columns:
             if like is None:
                 raise ValueError(f"table {table} has no rows")
-            return self.spark.createDataFrame([], like.schema)
-        return df.filter(F.col(RUN) == run_id).drop(RUN)
+            return self.spark.createDataFrame([], like.schema).drop(YEAR)
+        return df.filter(F.col(RUN) == run_id).drop(RUN, YEAR)
 
     def write(self, df: DataFrame, table: str, run_id: str, *partitions: str) -> DataFrame:
         """Write a run's rows, replacing only that run's partition; return them read back."""
@@ -149,7 +153,8 @@ def load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calenda
         full["dim_product"], full["dim_category"], calendar, loaded_pairs=existing.get("fact_sales"),
         many_batches=many_batches)
     outcomes = wh.write(classified, "line_outcomes", run_id, "outcome")
-    fact = wh.write(star.fact_sales(outcomes, existing.get("fact_sales")), "fact_sales", run_id)
+    fact = star.fact_sales(outcomes, existing.get("fact_sales"))
+    fact = wh.write(fact.withColumn(YEAR, F.expr("date_key div 10000")), "fact_sales", run_id, YEAR)
     return {**new_dims, "line_outcomes": outcomes, "fact_sales": fact}
 
 
@@ -316,7 +321,7 @@ def fact_by_run(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"no published load in {path}")
     order = [r[0] for r in log.groupBy(RUN).agg(F.min("loaded_at").alias("at")).orderBy("at", RUN).collect()]
     run = F.array_position(F.array(*[F.lit(r) for r in order]), F.col(RUN)).cast("int")
-    return wh.read("fact_sales").filter(F.col(RUN).isin(order)).withColumn("run", run).drop(RUN, BATCH)
+    return wh.read("fact_sales").filter(F.col(RUN).isin(order)).withColumn("run", run).drop(RUN, BATCH, YEAR)
 
 
 def batch_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -346,3 +351,12 @@ def published_fact(spark: SparkSession, path: str) -> DataFrame:
     if fact is None:
         raise ValueError(f"no published fact in {path}")
     return fact.withColumn("batch_date", F.to_date(F.col(BATCH))).drop(BATCH)
+
+
+def sales_of_years(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
+    """The published fact rows with a sale date from year ``first`` to ``last``; other years' files stay unread."""
+    wh = Warehouse(spark, path)
+    fact = wh.read("fact_sales")
+    if fact is None:
+        raise ValueError(f"no sales in {path}")
+    return fact.filter(F.col(RUN).isin(wh.logged_runs()) & F.col(YEAR).between(first, last)).drop(RUN, BATCH, YEAR)

@@ -121,6 +121,7 @@ OTHER_ORACLES = [
     "stage_customers", "stage_products", "stage_orders", "stage_order_lines", "load_customers",
     "load_products", "load_orders", "load_order_lines", "stock_value_by_category", "repeated_order_lines",
     "late_lines", "route_by_source", "pending_batches", "revenue_reconciliation", "rest_fetch_outcomes",
+    "annual_report", "fact_customer_history", "revenue_restatement", "stock_runout", "strict_file_load",
 ]
 
 
