@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import (analytics, api, comparisons, contracts, identity, normalized, quality, runs,
-                                 staging, star)
+from salesmart.operators import (analytics, api, comparisons, contracts, forecast, identity, merging, normalized, quality,
+                                 runs, staging, star)
 from salesmart.plans import exports, figures
 from salesmart.plans import full_run as full_run_plan
 from salesmart.plans import new_files
@@ -261,6 +261,23 @@ def stock_runout(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     return analytics.stock_runout(sold, s.dim_product, validate_products(spark, folder), days)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the forecast of the 13 weeks after the latest sale; return that of the 13 weeks before, to check it by."""
+    sold = _written(forecast.units_per_category_day(_star(spark, folder).facts), "units_per_category_day")
+    latest = sold.agg(F.max("date")).first()[0] or dt.date.today()
+    _written(forecast.forecast_units(sold, latest + dt.timedelta(days=1)), "next_quarter")
+    return forecast.forecast_check(sold, latest - dt.timedelta(days=7 * forecast.WEEKS - 1))
+
+
+def merged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the map of duplicate customers, the merged dimension and the fact moved to it; return revenue per person."""
+    s = _star(spark, folder)
+    clusters = identity.customer_identity_clusters(s.dim_customer).select("customer_id", "cluster_id")
+    customer_map = _written(clusters, "customer_map")
+    merged = _written(merging.merged_dimension(s.dim_customer, customer_map), "merged_customers")
+    return merging.revenue_per_person(merged, _written(merging.merged_facts(s.facts, customer_map), "merged_sales"))
+
+
 def store_warehouse_differences(spark: SparkSession, folder: str) -> DataFrame:
     """What an order bought by the store's lines against the sales fact."""
     return comparisons.store_warehouse_differences(load_order_lines(spark, folder), _star(spark, folder).facts)
@@ -366,9 +383,8 @@ def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = read_feeds(spark, folder)
+    feeds, s = read_feeds(spark, folder), _star(spark, folder)
     validated = contracts.validated_feeds(feeds)
-    s = star.build_star(spark, validated)
     rejected = s.classified.filter("reason IS NOT NULL")
     return quality.revenue_reconciliation(spark, feeds.order_lines, validated.order_lines,
                                           s.facts, rejected)
