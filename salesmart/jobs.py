@@ -371,7 +371,9 @@ def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_constraints(contracts.validated_feeds(read_feeds(spark, folder)))
+    """Write the ids that rows may refer to, then list every broken constraint."""
+    validated = contracts.validated_feeds(read_feeds(spark, folder))
+    return quality.check_constraints(validated, {key: _written(ids, key) for key, ids in quality.reference_ids(validated).items()})
 
 
 def route_by_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ components are found by iterated min-label propagation over that graph
 its label), which needs a number of rounds logarithmic in the component
 diameter in practice. Each round is two aggregations and three joins; nothing
 enumerates the pairs of customers that share a key, so a key shared by a third
-of all customers costs one partial aggregate per map task. Every round's labels
-are checkpointed to the shared checkpoint folder to cut the lineage.
+of all customers costs one partial aggregate per map task. Every step of a round
+is written to the shared checkpoint folder and read back. That cuts the lineage,
+and the join on a key or label that very many customers share can be split over
+tasks, since neither side is grouped by it in the same stage.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import strip_ws
-from salesmart.session import checkpoint_dir
+from salesmart.session import new_work_dir
 
 MIN_PHONE_DIGITS = 7
 
@@ -35,20 +37,24 @@ def contact_keys(customers: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, members: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(customer_id, label) where label is the smallest customer id of its component."""
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (members.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
+    spark, path = nodes.sparkSession, new_work_dir(nodes.sparkSession, "identity")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    members = write(members, "members")
+    labels = write(nodes.select("customer_id", F.col("customer_id").alias("label")), "labels")
+    for i in range(max_rounds):
+        key_label = write(members.join(labels, "customer_id")
+                          .groupBy("key").agg(F.min("label").alias("key_label")), f"{i}/keys")
         offered = (members.join(key_label, "key")
                    .groupBy("customer_id").agg(F.min("key_label").alias("offered")))
-        step = (labels.join(offered, "customer_id", "left")
-                .select("customer_id", F.least("label", F.coalesce("offered", "label")).alias("label")))
+        step = write(labels.join(offered, "customer_id", "left")
+                     .select("customer_id", F.least("label", F.coalesce("offered", "label")).alias("label")), f"{i}/step")
         parent = step.select(F.col("customer_id").alias("label"), F.col("label").alias("parent_label"))
-        jumped = (step.join(parent, "label")
-                  .select("customer_id", F.least("label", "parent_label").alias("label"))
-                  .checkpoint())
+        jumped = write(step.join(parent, "label")
+                       .select("customer_id", F.least("label", "parent_label").alias("label")), f"{i}/labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "customer_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -124,9 +124,19 @@ WIDTH_RULES = {
 }
 
 
-def check_constraints(validated: RawFeeds) -> DataFrame:
+def reference_ids(validated: RawFeeds) -> dict[str, DataFrame]:
+    """The distinct ids that other feeds refer to, each in a column named for it."""
+    return {f"{name}_id": validated.feed(f"{name}s").select(f"{name}_id").distinct() for name in ("customer", "order", "product")}
+
+
+def check_constraints(validated: RawFeeds, ids: dict[str, DataFrame]) -> DataFrame:
     """One row per validated row and store constraint it breaks: column widths,
-    the line total's decimal(12,2) range, and the three references."""
+    the line total's decimal(12,2) range, and the three references.
+
+    ``ids`` are the ``reference_ids``. Pass them written: then the lines of a very frequent
+    product and the orders of a very frequent customer are split over tasks. Lines meet
+    products first, since an order has few lines.
+    """
     def violations(df: DataFrame, feed: str, checks: list[tuple[str, Column]]) -> DataFrame:
         tagged = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(rule))
                                            for rule, ok in checks]))
@@ -140,19 +150,16 @@ def check_constraints(validated: RawFeeds) -> DataFrame:
             checks.append(("category", fits(strip_ws(F.col("category")), 100)))
         parts.append(violations(validated.feed(feed), feed, checks))
 
-    customer_ids = validated.customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    orders = validated.orders.join(customer_ids, "customer_id", "left")
+    found = {key: rows.withColumn(f"_{key}", F.lit(True)) for key, rows in ids.items()}
+    orders = validated.orders.join(found["customer_id"], "customer_id", "left")
     parts.append(violations(orders, "orders", [
-        ("status", fits(F.col("status"), 50)), ("customer_ref", F.col("_c").isNotNull())]))
+        ("status", fits(F.col("status"), 50)), ("customer_ref", F.col("_customer_id").isNotNull())]))
 
-    order_ids = validated.orders.select("order_id").distinct().withColumn("_o", F.lit(True))
-    product_ids = validated.products.select("product_id").distinct().withColumn("_p", F.lit(True))
-    lines = (validated.order_lines.join(order_ids, "order_id", "left")
-             .join(product_ids, "product_id", "left"))
+    lines = validated.order_lines.join(found["product_id"], "product_id", "left").join(found["order_id"], "order_id", "left")
     in_range = F.col("total_price").try_cast(DecimalType(12, 2)).isNotNull()
     parts.append(violations(lines, "order_lines", [
-        ("line_total", in_range), ("order_ref", F.col("_o").isNotNull()),
-        ("product_ref", F.col("_p").isNotNull())]))
+        ("line_total", in_range), ("order_ref", F.col("_order_id").isNotNull()),
+        ("product_ref", F.col("_product_id").isNotNull())]))
     return _union(parts)
 
 
