@@ -132,20 +132,23 @@ def dim_category(products_v: DataFrame, existing: DataFrame | None = None) -> Da
     return _new_keys(rows, "category_key", existing)
 
 
+def _full_name() -> Column:
+    return F.concat(trim_spaces(F.col("first_name")), F.lit(" "), trim_spaces(F.col("last_name")))
+
+
+def customer_fits() -> Column:
+    """Whether a validated customer fits the dimension's column widths."""
+    return (fits(_full_name(), 200) & fits(F.col("email"), 200) & fits(F.col("phone"), 100) & fits(F.col("city"), 100)
+            & fits(F.col("country"), 100) & fits(F.col("segment"), 50))
+
+
 def customer_candidates(customers_v: DataFrame) -> DataFrame:
     """Validated customers shaped as dimension rows, with an ``insertable`` flag
     for the dimension's column widths."""
-    customers_v = with_batch(customers_v)
-    full_name = F.concat(trim_spaces(F.col("first_name")), F.lit(" "),
-                         trim_spaces(F.col("last_name")))
     segment = F.coalesce(F.col("segment"), F.lit(DEFAULT_SEGMENT))
-    shaped = customers_v.select(
-        "customer_id", full_name.alias("full_name"), "email", "phone", "city", "country",
-        segment.alias("segment"), "received_at", "source_file", "line_no", BATCH)
-    insertable = (fits(F.col("full_name"), 200) & fits(F.col("email"), 200)
-                  & fits(F.col("phone"), 100) & fits(F.col("city"), 100)
-                  & fits(F.col("country"), 100) & fits(F.col("segment"), 50))
-    return shaped.withColumn("insertable", insertable)
+    return with_batch(customers_v).select(
+        "customer_id", _full_name().alias("full_name"), "email", "phone", "city", "country",
+        segment.alias("segment"), "received_at", "source_file", "line_no", BATCH, customer_fits().alias("insertable"))
 
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "phone", "city", "country",
@@ -161,14 +164,17 @@ def dim_customer(customers_v: DataFrame, existing: DataFrame | None = None) -> D
     return _new_keys(first.select(*DIM_CUSTOMER_COLUMNS, BATCH), "customer_key", existing)
 
 
+def product_fits() -> Column:
+    """Whether a validated product fits the dimension's column widths."""
+    return fits(trim_spaces(F.col("product_name")), 200) & fits(trim_spaces(F.col("category")), 100)
+
+
 def product_candidates(products_v: DataFrame) -> DataFrame:
     """Validated products shaped as dimension rows, with an ``insertable`` flag."""
-    products_v = with_batch(products_v)
-    shaped = products_v.select(
+    return with_batch(products_v).select(
         "product_id", trim_spaces(F.col("product_name")).alias("name"),
         trim_spaces(F.col("category")).alias("category"), "price",
-        "received_at", "source_file", "line_no", BATCH)
-    return shaped.withColumn("insertable", fits(F.col("name"), 200) & fits(F.col("category"), 100))
+        "received_at", "source_file", "line_no", BATCH, product_fits().alias("insertable"))
 
 
 DIM_PRODUCT_COLUMNS = ["product_id", "name", "category", "price", "status"]

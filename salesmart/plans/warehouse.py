@@ -32,11 +32,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import contracts, normalized, staging, star
@@ -125,11 +125,28 @@ def _stage(validated: RawFeeds, loaded_at: dt.datetime) -> dict[str, DataFrame]:
     return out
 
 
-def check_and_stage(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str) -> RawFeeds:
-    """Check and stage feeds that carry their batch; return the accepted rows read back."""
+Tallies = dict[str, Observation]
+
+
+def _tallied(df: DataFrame, tallies: Tallies | None, name: str, **counts: Column) -> DataFrame:
+    """Count all ``rows`` and those that meet each condition while ``df`` is written; nothing without ``tallies``."""
+    if tallies is None:
+        return df
+    tallies[name] = Observation()
+    return df.observe(tallies[name], F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()])
+
+
+def check_and_stage(wh: Warehouse, feeds: RawFeeds, loaded_at: dt.datetime, run_id: str,
+                    tallies: Tallies | None = None) -> RawFeeds:
+    """Check and stage feeds that carry their batch; return the accepted rows read back.
+
+    ``tallies`` gets the customers and products staged, and how many don't fit their dimension.
+    """
     validated = RawFeeds(**{feed: contracts.accepted(wh.write(
         contracts.judge(feeds.feed(feed), feed), f"checked/{feed}", run_id, "verdict")) for feed in contracts.FEEDS})
-    for feed, df in _stage(validated, loaded_at).items():
+    counted = replace(validated, customers=_tallied(validated.customers, tallies, "customers", unfit=~star.customer_fits()),
+                      products=_tallied(validated.products, tallies, "products", unfit=~star.product_fits()))
+    for feed, df in _stage(counted, loaded_at).items():
         wh.write(df, f"staging/stg_{feed}", run_id)
     return validated
 
@@ -138,29 +155,29 @@ DIMENSIONS = ["dim_category", "dim_customer", "dim_product"]
 
 
 def load_star(wh: Warehouse, validated: RawFeeds, run_id: str, calendar: Calendar,
-               many_batches: bool) -> dict[str, DataFrame]:
-    """Write the run's dimension deltas, line outcomes and fact rows."""
+              many_batches: bool, tallies: Tallies | None = None) -> dict[str, DataFrame]:
+    """Write the run's dimension deltas, line outcomes and fact rows; ``tallies`` gets their numbers."""
     spark = wh.spark
     if wh.read("dim_date") is None:
         star.dim_date(spark, calendar).write.mode("overwrite").parquet(wh.location("dim_date"))
     existing = {name: wh.published(name) for name in DIMENSIONS + ["fact_sales"]}
     existing = {k: v for k, v in existing.items() if v is not None}
     delta = star.build_star(spark, validated, calendar, existing, many_batches=many_batches)
-    new_dims = {name: wh.write(getattr(delta, name), name, run_id) for name in DIMENSIONS}
+    new_dims = {name: wh.write(_tallied(getattr(delta, name), tallies, name), name, run_id) for name in DIMENSIONS}
     full = {name: star.all_rows(existing.get(name), new_dims[name]) for name in DIMENSIONS}
     classified = star.classify_lines(
         validated.order_lines, star.order_headers(validated.orders), full["dim_customer"],
         full["dim_product"], full["dim_category"], calendar, loaded_pairs=existing.get("fact_sales"),
         many_batches=many_batches)
+    classified = _tallied(classified, tallies, "line_outcomes", fact=F.col("outcome") == "fact",
+                          rejected=F.col("outcome") == "rejected")
     outcomes = wh.write(classified, "line_outcomes", run_id, "outcome")
     fact = star.fact_sales(outcomes, existing.get("fact_sales"))
     fact = wh.write(fact.withColumn(YEAR, F.expr("date_key div 10000")), "fact_sales", run_id, YEAR)
     return {**new_dims, "line_outcomes": outcomes, "fact_sales": fact}
 
 
-def _count(df: DataFrame, condition=None):
-    if condition is not None:
-        df = df.filter(condition)
+def _count(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
 
@@ -172,24 +189,19 @@ def _report_row(spark: SparkSession, target: str, rows_in, inserted, rejected) -
         rejected.cast("bigint").alias("rejected"))
 
 
-def _star_report(spark: SparkSession, validated: RawFeeds, written: dict[str, DataFrame]) -> DataFrame:
-    customers = star.customer_candidates(validated.customers)
-    products = star.product_candidates(validated.products)
-    outcomes = written["line_outcomes"]
+def _star_report(spark: SparkSession, validated: RawFeeds, tallies: Tallies) -> DataFrame:
+    """Rows in, inserted, skipped and rejected per table, as counted while writing.
+
+    Only the number of distinct categories needs a query, which reads one column of the products.
+    """
+    n = {name: {k: F.lit(v) for k, v in tally.get.items()} for name, tally in tallies.items()}
     rows = [
-        _report_row(spark, "dim_category", _count(star.category_groups(validated.products)),
-                    _count(written["dim_category"]), F.lit(0)),
-        _report_row(spark, "dim_customer", _count(customers), _count(written["dim_customer"]),
-                    _count(customers, ~F.col("insertable"))),
-        _report_row(spark, "dim_product", _count(products), _count(written["dim_product"]),
-                    _count(products, ~F.col("insertable"))),
-        _report_row(spark, "fact_sales", _count(outcomes), _count(outcomes, F.col("outcome") == "fact"),
-                    _count(outcomes, F.col("outcome") == "rejected")),
+        _report_row(spark, "dim_category", _count(star.category_groups(validated.products)), n["dim_category"]["rows"], F.lit(0)),
+        _report_row(spark, "dim_customer", n["customers"]["rows"], n["dim_customer"]["rows"], n["customers"]["unfit"]),
+        _report_row(spark, "dim_product", n["products"]["rows"], n["dim_product"]["rows"], n["products"]["unfit"]),
+        _report_row(spark, "fact_sales", n["line_outcomes"]["rows"], n["line_outcomes"]["fact"], n["line_outcomes"]["rejected"]),
     ]
-    out = rows[0]
-    for row in rows[1:]:
-        out = out.unionByName(row)
-    return out
+    return reduce(DataFrame.unionByName, rows)
 
 
 def _skipped_report(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
@@ -240,11 +252,12 @@ def warehouse_load(spark: SparkSession, feeds: RawFeeds, path: str, batch_id: st
             return _skipped_report(spark, feeds)
         batch_id = f"{batch_id}-{run_id}"
     tagged = RawFeeds(**{f: star.with_batch(feeds.feed(f), F.lit(batch_id)) for f in contracts.FEEDS})
-    validated = check_and_stage(wh, tagged, loaded_at, run_id)
-    written = load_star(wh, validated, run_id, calendar, many_batches=False)
+    tallies: Tallies = {}
+    validated = check_and_stage(wh, tagged, loaded_at, run_id, tallies)
+    load_star(wh, validated, run_id, calendar, many_batches=False, tallies=tallies)
     if with_store:
         store_results(wh, validated, run_id)
-    report = _star_report(spark, validated, written)
+    report = _star_report(spark, validated, tallies)
     report = spark.createDataFrame(report.collect(), report.schema)
     wh.write(report, "load_report", run_id)
     wh.log([batch_id], run_id, "warehouse", loaded_at)
