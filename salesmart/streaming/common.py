@@ -16,10 +16,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_tr
             .option("latestFirst", "false").parquet(path))
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int, *partitions: str) -> None:
     """Write one micro-batch into its own epoch partition (idempotent on retry)."""
     (df.withColumn(EPOCH, F.lit(epoch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH, *partitions).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

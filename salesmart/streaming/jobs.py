@@ -14,29 +14,24 @@ every order.
 
 daily_revenue_stream: joins every validated line to the first validated header
 of its order, whichever arrives first, when their arrival times are at most
-30 days apart, and keeps revenue per order date. The join is a stateful
-operator keyed by order (``applyInPandasWithState``): the state holds the first
-header, lines still waiting for it and the ids of lines already counted, and an
-event-time timeout drops waiting lines once their header can no longer arrive.
+30 days apart, and keeps revenue per order date. Each step joins its new lines,
+and those that still wait for a header, to the first headers known by then. A
+line stops waiting once the headers have moved past its join window, however far
+the lines run ahead. ``events`` holds what each step took in, so that a line that
+comes again is left out, ``first_headers`` and ``waiting`` what the next step needs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampType)
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from salesmart.functions.dates import parse_iso_date
 from salesmart.operators import contracts, staging
-from salesmart.operators.first_wins import SOURCE_ORDER
-from salesmart.session import ship_package
+from salesmart.operators.first_wins import SOURCE_ORDER, first_per_key
 from salesmart.sources.tables import RAW_COLUMNS
 from salesmart.streaming.common import (EPOCH, file_stream, read_table, run_available,
                                         use_rocksdb_state, write_epoch)
@@ -140,107 +135,80 @@ def current_orders(spark: SparkSession, out: str) -> DataFrame:
 
 # daily_revenue_stream -----------------------------------------------------
 
-JOIN_WINDOW = dt.timedelta(days=30)
+JOIN_WINDOW = "30 days"
 
-JOINED_SCHEMA = StructType([
-    StructField("order_date", StringType()), StructField("source_file", StringType()),
-    StructField("line_no", IntegerType()), StructField("quantity", IntegerType()),
-    StructField("total_price", StringType()),
-])
 
-STATE_SCHEMA = StructType([
-    StructField("has_header", BooleanType()), StructField("header_at", LongType()),
-    StructField("header_file", StringType()), StructField("header_line", IntegerType()),
-    StructField("order_date", StringType()), StructField("date_ok", BooleanType()),
-    StructField("pending", StringType()), StructField("seen", StringType()),
-])
+def _events(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    common = ["order_id", "received_at", *LINE]
+    return headers.select(F.lit("header").alias("kind"), *common, "order_date").unionByName(
+        lines.select(F.lit("line").alias("kind"), *common, "quantity", "total_price"), allowMissingColumns=True)
 
 
-def _events(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    h = headers.select("order_id", F.lit("header").alias("kind"), "received_at", "source_file", "line_no",
-                       "order_date", parse_iso_date(F.col("order_date")).isNotNull().alias("date_ok"),
-                       F.lit(None).cast("int").alias("quantity"),
-                       F.lit(None).cast(DecimalType(12, 2)).alias("total_price"))
-    line = lines.select("order_id", F.lit("line").alias("kind"), "received_at", "source_file", "line_no",
-                        F.lit(None).cast("string").alias("order_date"), F.lit(None).cast("boolean").alias("date_ok"),
-                        "quantity", "total_price")
-    return h.unionByName(line)
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def join_first_header(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: match lines with the order's first header within the join window."""
-    window = int(JOIN_WINDOW.total_seconds() * 1_000_000)
-    if state.exists:
-        (has_header, header_at, header_file, header_line, order_date, date_ok, pending, seen) = state.get
-        pending, seen = json.loads(pending), set(map(tuple, json.loads(seen)))
-    else:
-        has_header, header_at, header_file, header_line, order_date, date_ok = False, None, None, None, None, None
-        pending, seen = [], set()
-    out = []
-
-    if state.hasTimedOut:
-        # No header can still arrive for the waiting lines; keep only the header.
-        pending = []
-        batches = iter(())
-
-    frames = [b for b in batches if len(b)]
-    if frames:
-        events = pd.concat(frames).sort_values(["received_at", "source_file", "line_no"])
-        for ev in events.itertuples(index=False):
-            at = _micros(ev.received_at)
-            if ev.kind == "header":
-                if not has_header:
-                    has_header, header_at, header_file, header_line = True, at, ev.source_file, int(ev.line_no)
-                    order_date, date_ok = ev.order_date, bool(ev.date_ok)
-                continue
-            line_id = (ev.source_file, int(ev.line_no))
-            if line_id in seen:
-                continue
-            seen.add(line_id)
-            pending.append([at, ev.source_file, int(ev.line_no), int(ev.quantity), str(ev.total_price)])
-    if has_header:
-        for at, source_file, line_no, quantity, total in pending:
-            if date_ok and abs(at - header_at) <= window:
-                out.append((order_date, source_file, line_no, quantity, total))
-        pending = []
-    state.update((has_header, header_at, header_file, header_line, order_date, date_ok,
-                  json.dumps(pending), json.dumps(sorted(seen))))
-    if pending:
-        state.setTimeoutTimestamp(max(p[0] for p in pending) // 1000 + window // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in JOINED_SCHEMA.fields])
+def _new_headers(events: DataFrame, out: str, epoch: int) -> DataFrame:
+    """The step's first header of every order that had none before."""
+    first = first_per_key(events.filter((F.col(EPOCH) == epoch) & (F.col("kind") == "header"))
+                          .select("order_id", *SOURCE_ORDER, "order_date"), ["order_id"])
+    first = first.select("order_id", F.col("received_at").alias("header_at"), parse_iso_date(F.col("order_date")).alias("order_date"))
+    known = read_table(events.sparkSession, f"{out}/first_headers", StructType([*first.schema, StructField(EPOCH, LongType())]))
+    return first.join(known.filter(F.col(EPOCH) < epoch).select("order_id"), "order_id", "left_anti")
+
+
+def _lines_to_join(events: DataFrame, out: str, epoch: int) -> DataFrame:
+    """The step's lines, each once and only if no earlier step took it in, and those that wait.
+
+    Lines are dealt by order once, for this and for the join with the headers.
+    """
+    lines, values = events.filter("kind = 'line'"), ["received_at", "quantity", "total_price"]
+    new = lines.filter(F.col(EPOCH) == epoch)
+    first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+    # Copies of a line share their arrival time.
+    earlier = lines.filter((F.col(EPOCH) < epoch) & F.col("received_at").between(F.lit(first), F.lit(last)))
+    once = (new.unionByName(earlier).repartition("order_id").groupBy("order_id", *LINE)
+            .agg(F.min(EPOCH).alias("taken"), F.min(F.struct(*values)).alias("v"))
+            .filter(F.col("taken") == epoch).select("order_id", "v.*"))
+    waiting = read_table(events.sparkSession, f"{out}/waiting", StructType([*once.schema, StructField(EPOCH, LongType())]))
+    return once.unionByName(waiting.filter(F.col(EPOCH) == epoch - 1).select(*once.columns).repartition("order_id"))
 
 
 def daily_revenue_stream(spark: SparkSession, headers_landing: str, lines_landing: str, out: str,
                          files_per_trigger: int = 1, lateness: str = "30 days") -> DataFrame:
-    """Keep revenue per order date as headers and lines land; return the totals."""
-    use_rocksdb_state(spark)
-    ship_package(spark)
+    """Keep revenue per order date as headers and lines land; return the totals.
+
+    Headers may land up to ``lateness`` after later ones.
+    """
     headers = contracts.validate(file_stream(spark, headers_landing, raw_schema("orders"), files_per_trigger), "orders")
     lines = contracts.validate(file_stream(spark, lines_landing, raw_schema("order_lines"), files_per_trigger),
                                "order_lines")
-    events = _events(headers, lines).withWatermark("received_at", lateness)
-    joined = events.groupBy("order_id").applyInPandasWithState(
-        join_first_header, JOINED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-    def write_totals(df: DataFrame, epoch: int) -> None:
-        delta = (df.groupBy(F.to_date("order_date").alias("order_date"))
-                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-                      F.sum(F.col("total_price").cast(DecimalType(12, 2))).alias("revenue")))
-        write_epoch(delta, f"{out}/daily_deltas", epoch)
-
-    run_available(_start(joined.writeStream.outputMode("append").foreachBatch(write_totals),
-                         f"{out}/_checkpoints/daily"))
+    window, slack = F.expr(f"interval {JOIN_WINDOW}"), F.expr(f"interval {lateness}")
+
+    def add_step(df: DataFrame, epoch: int) -> None:
+        write_epoch(df, f"{out}/events", epoch, "kind")
+        events = read_table(df.sparkSession, f"{out}/events", StructType([*df.schema, StructField(EPOCH, LongType())]))
+        new = _new_headers(events, out, epoch)
+        write_epoch(new, f"{out}/first_headers", epoch)
+        known = read_table(df.sparkSession, f"{out}/first_headers", StructType([*new.schema, StructField(EPOCH, LongType())]))
+        known = known.filter(F.col(EPOCH) <= epoch).drop(EPOCH)
+        newest = known.agg(F.max("header_at")).first()[0]
+        joined = _lines_to_join(events, out, epoch).join(known.withColumn("found", F.lit(True)), "order_id", "left")
+        expired = F.coalesce(F.col("received_at") + window + slack < F.lit(newest), F.lit(False))
+        in_time = F.col("received_at").between(F.col("header_at") - window, F.col("header_at") + window)
+        outcome = F.when(F.col("found") & in_time & F.col("order_date").isNotNull(), "sold").when(F.col("found").isNull() & ~expired, "waiting")
+        judged = joined.withColumn("outcome", outcome).filter("outcome is not null").persist()
+        write_epoch(judged.filter("outcome = 'waiting'").select("order_id", "received_at", "quantity", "total_price"), f"{out}/waiting", epoch)
+        write_epoch(judged.filter("outcome = 'sold'").groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")),
+            f"{out}/daily_deltas", epoch)
+        judged.unpersist()
+
+    run_available(_start(_events(headers, lines).writeStream.foreachBatch(add_step), f"{out}/_checkpoints/daily"))
     return daily_totals(spark, out)
 
 
 def daily_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current revenue per order date: the sum of every epoch's changes."""
-    deltas = spark.read.parquet(f"{out}/daily_deltas")
+    deltas = read_table(spark, f"{out}/daily_deltas", StructType([
+        StructField("order_date", DateType()), StructField("lines", LongType()), StructField("units", LongType()),
+        StructField("revenue", DecimalType(22, 2))]))
     return deltas.groupBy("order_date").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast(DecimalType(22, 2)).alias("revenue"))

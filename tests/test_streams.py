@@ -32,3 +32,27 @@ def test_late_and_repeated_lines_are_staged_once_over_two_runs(spark, scratch_di
     land(90, 40)  # one file comes again, another for the first time
     assert counts() == {(8, 3, 3)}
     assert counts() == {(8, 3, 3)}
+
+
+def test_lines_wait_for_headers_that_land_long_after_them(spark, scratch_dir):
+    paths = {feed: f"{scratch_dir}/{feed}" for feed in ("orders", "order_lines")}
+
+    def land(feed, *rows):
+        raw(spark, feed, rows).coalesce(1).write.mode("append").parquet(paths[feed])
+
+    def at(day, name):
+        return {"received_at": T0 + dt.timedelta(days=day), "source_file": name}
+
+    def lines_by_date():
+        totals = jobs.daily_revenue_stream(spark, paths["orders"], paths["order_lines"], f"{scratch_dir}/out")
+        return {str(r.order_date): (r.lines, r.units) for r in totals.collect()}
+
+    land("orders", order(oid="1", date="2024-01-01", **at(0, "o0")))
+    # Order 1: a line in time, its copy, and a late one. Order 2: its header is still to land.
+    early = [line(oid="1", **at(30, "l30"), line_no=2)] * 2
+    land("order_lines", *early, line(oid="1", **at(31, "l31")), line(oid="2", **at(1, "l1")), line(oid="3", **at(200, "l200")))
+    assert lines_by_date() == {"2024-01-01": (1, 2)}
+    land("orders", order(oid="2", date="2024-01-02", **at(2, "o2")), order(oid="1", date="2024-01-09", **at(3, "o3")))
+    land("order_lines", *early)
+    assert lines_by_date() == {"2024-01-01": (1, 2), "2024-01-02": (1, 2)}
+    assert lines_by_date() == {"2024-01-01": (1, 2), "2024-01-02": (1, 2)}
