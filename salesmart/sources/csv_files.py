@@ -6,7 +6,8 @@ where a record begins depends on the quotes before it, back to the file's start.
 pass numbers the lines of each block and counts the quotes before them as if the block
 began a record; the quotes of earlier blocks, summed up per file, then tell which of the
 two ways to read the block is right. Only records of several lines are put together in a
-shuffle, also when they reach over a block's end.
+shuffle, also when they reach over a block's end. What is known of a block or file (a row
+each, as in Spark's own list of the files to read) is broadcast, so lines stay where they are.
 
 The first record of a file is its header. Every other record is split into fields on commas
 outside quotes, unquoted (a doubled quote is one quote) and bound to columns by the header's
@@ -90,7 +91,7 @@ def read_records(spark: SparkSession, folder: str, pattern: str = "*.csv") -> tu
         F.when(~F.min("valid"), F.lit("not valid UTF-8")).when(F.sum("quotes") % 2 == 1, F.lit("ends inside quotes")).alias("damage"))
 
     sound = blocks.join(files.filter("damage is null"), "source_file").select("source_file", "block_start", "inside_quotes", "before")
-    lines = lines.join(sound, ["source_file", "block_start"]).withColumns({
+    lines = lines.join(F.broadcast(sound), ["source_file", "block_start"]).withColumns({
         "begins": F.col("outside") != F.col("inside_quotes"),
         "line_no": (F.col("before") + F.when(F.col("inside_quotes"), F.col("place") - F.col("outside_by")).otherwise(F.col("outside_by"))).cast("int")})
     whole = F.col("begins") & (F.col("quotes") % 2 == 0)
@@ -120,19 +121,20 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str],
     records, files = read_records(spark, folder, pattern)
     records = records.withColumn("fields", split_fields(F.col("text")))
     headers = records.filter(F.col("line_no") == 1).select("source_file", F.transform("fields", lambda f: F.trim(f)).alias("header"))
-    data = records.filter(F.col("line_no") > 1).join(headers, "source_file")
+    data = records.filter(F.col("line_no") > 1).join(F.broadcast(headers), "source_file")
+    good = F.size("fields") == F.size("header")
+    rejected = data.filter(~good).select("source_file", "line_no", "text", F.size("fields").alias("fields"),
+                                         F.size("header").alias("expected"))
+    data = data.filter(good).drop("text")
     if arrivals is not None:
         data = data.join(arrivals, [c for c in ("source_file", "line_no") if c in arrivals.columns], "left")
     else:
         data = data.withColumn("received_at", F.col("modified_at"))
-    good = F.size("fields") == F.size("header")
 
     def field(name: str) -> Column:
         at = F.array_position(F.col("header"), name)
         return F.when(at > 0, F.element_at(F.col("fields"), at.cast("int"))).alias(name)
 
-    rows = data.filter(good).select(*[field(c) for c in columns], "source_file", "line_no",
-                                    F.col("received_at").cast("timestamp").alias("received_at"))
-    rejected = data.filter(~good).select("source_file", "line_no", "text", F.size("fields").alias("fields"),
-                                         F.size("header").alias("expected"))
+    rows = data.select(*[field(c) for c in columns], "source_file", "line_no",
+                          F.col("received_at").cast("timestamp").alias("received_at"))
     return CsvScan(rows, rejected, files)

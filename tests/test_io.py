@@ -120,3 +120,22 @@ def test_unreadable_tables_are_named_and_empty(spark, scratch_dir):
     feeds, log, failures = read_available(spark, scratch_dir)
     assert (feeds.customers.count(), feeds.products.count(), feeds.order_lines.count(), log.count()) == (1, 0, 0, 0)
     assert {r.source for r in failures.collect()} == {"raw_products", "raw_orders", "raw_order_lines", "api_responses"}
+
+
+def test_csv_lines_are_not_shuffled_to_find_their_file(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/csv")
+    with open(f"{scratch_dir}/csv/a.csv", "w") as f:
+        f.write("a,b\n1,2\n3\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast by themselves
+    try:
+        scan = read_csv_folder(spark, f"{scratch_dir}/csv", ["a", "b"])
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (scan.rows, scan.rejected_lines)]
+    finally:
+        spark.conf.set(threshold, before)
+    assert all("BroadcastHashJoin" in plan for plan in plans)
+    # Each other join is between blocks and files, which have a row each, and feeds one of the broadcasts.
+    assert all(plan.count("SortMergeJoin") < plan.count("BroadcastHashJoin") for plan in plans)
+    assert [tuple(r)[:2] for r in scan.rows.collect()] == [("1", "2")]
+    assert [r.text for r in scan.rejected_lines.collect()] == ["3"]
