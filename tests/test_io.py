@@ -6,13 +6,16 @@ import csv
 import io
 import json
 import os
+from dataclasses import replace
+
+from frames import customer, feeds, line, raw
+from pyspark.sql import functions as F
 
-from frames import customer, raw
 from salesmart.operators import contracts
 from salesmart.plans import exports
 from salesmart.sinks import files
 from salesmart.sources.csv_files import read_csv_folder
-from salesmart.sources.tables import read_available
+from salesmart.sources.tables import API_SCHEMA, read_available
 
 COLUMNS = ["order_id", "product_id", "quantity", "total_price", "unit_price"]
 
@@ -139,3 +142,20 @@ def test_csv_lines_are_not_shuffled_to_find_their_file(spark, scratch_dir):
     assert all(plan.count("SortMergeJoin") < plan.count("BroadcastHashJoin") for plan in plans)
     assert [tuple(r)[:2] for r in scan.rows.collect()] == [("1", "2")]
     assert [r.text for r in scan.rejected_lines.collect()] == ["3"]
+
+
+def test_snapshots_read_each_feed_once(spark, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    counted = F.udf(read, "string").asNondeterministic()
+    given = feeds(spark, order_lines=[line(), line()])
+    given = replace(given, order_lines=given.order_lines.withColumn("order_id", counted("order_id")))
+    log = spark.createDataFrame([], API_SCHEMA)
+    rows = exports.snapshot_export(spark, given, log, scratch_dir).collect()
+    assert [(r.name, r.records) for r in rows] == [("csv_order_lines_a.csv", 2)]
+    assert spark.read.json(f"{scratch_dir}/etl_summary").first().csv_records == 2
+    assert reads.value == 2
