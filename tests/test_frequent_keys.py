@@ -7,7 +7,7 @@ import pytest
 from frames import customer, order, product, raw
 from pyspark.sql import functions as F
 
-from salesmart.operators import contracts, quality, star
+from salesmart.operators import contracts, normalized, quality, star
 from salesmart.sources.tables import RAW_COLUMNS, RawFeeds
 
 # Limits lowered so that small tables stand for large ones.
@@ -44,8 +44,12 @@ def _lines(spark, n: int):
                                            "total_price": F.lit("2.50"), "unit_price": F.lit(None)})
 
 
+def _final_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def _splits(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("skew=true")
+    return _final_plan(df).count("skew=true")
 
 
 def test_join_on_a_frequent_product_is_split(spark, scratch_dir, large_tables):
@@ -73,3 +77,13 @@ def test_reference_checks_of_frequent_ids_are_split(spark, scratch_dir, large_ta
     rules = [r.rule for r in broken.collect()]
     assert rules.count("customer_ref") == rules.count("product_ref") == unknown == len(rules) / 2
     assert _splits(broken) >= 2
+
+
+def test_order_lines_are_not_sorted_before_their_shuffle(spark, large_tables):
+    validated = contracts.validated_feeds(RawFeeds(*[raw(spark, f, []) for f in ("customers", "products", "orders")], _lines(spark, 1_200)))
+    rows = star.with_batch(validated.order_lines).withColumns({"line_total": F.col("total_price"), "reason": F.lit(None).cast("string")})
+    table = normalized.STORE_TABLES["order_lines"]
+    inserted = normalized.insert_if_absent(rows, table.keys, table.columns, few_repeats=table.few_repeats)
+    assert inserted.count() == rows.select(*table.keys).distinct().count()
+    inserted.collect()
+    assert "Sort" not in _final_plan(inserted).split("Exchange", 1)[1]

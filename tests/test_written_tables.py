@@ -6,8 +6,11 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from salesmart import jobs
 from salesmart.operators import api
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sinks import files
 
 
@@ -47,3 +50,18 @@ def test_records_with_a_repeated_key_are_read(spark):
     log = spark.createDataFrame([(1, 1, "/users", 1, 200, None, body)],
                                 "response_id long, fetch_id long, endpoint string, attempt int, status int, requested_at timestamp, body string")
     assert api.json_records(log).count() == 2
+
+
+def _last_plan(spark) -> str:
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return runs.apply(runs.size() - 1).physicalPlanDescription()
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, scratch_dir):
+    rows = spark.range(0, 1000, 1, 2).select("id", (F.col("id") % 3).cast("string").alias("outcome"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    written = Warehouse(spark, scratch_dir).write(rows, "outcomes", "r1", "outcome")
+    assert "Sort" not in _last_plan(spark)
+    assert spark.conf.get(setting) == before
+    assert sorted(map(tuple, written.select("id", "outcome").collect())) == [(i, str(i % 3)) for i in range(1000)]
