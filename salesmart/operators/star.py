@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import (DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, date_key,
@@ -208,64 +208,70 @@ def classify_lines(lines_v: DataFrame, headers: DataFrame, customers: DataFrame,
 
     ``customers``, ``products`` and ``categories`` are the full dimensions
     (earlier rows with batch id '' and this run's rows with their batch).
+    Without ``many_batches`` all headers and lines are of one batch.
     ``outcome`` is 'fact', 'skipped' (its pair is already in the fact) or
     'rejected', in which case ``reason`` says why.
     """
-    lines_v = with_batch(lines_v)
+    lines_v, batch = with_batch(lines_v), F.col(BATCH)
     cust = _as_of(customers, "customer_id", batch_alias="customer_batch")
-    heads = (headers.join(cust, "customer_id", "left")
-             .select("order_id", BATCH, F.col("customer_id").alias("header_customer_id"), "status",
-                     parse_iso_date(F.col("order_date")).alias("sale_date"), "customer_batch",
-                     F.lit(True).alias("has_header")))
+    heads = headers.join(cust, "customer_id", "left").select("order_id", BATCH, F.struct(
+        "customer_id", "status", parse_iso_date(F.col("order_date")).alias("sale_date"), "customer_batch").alias("header"))
+    if many_batches:
+        # Lines then meet their header by order alone, which leaves all lines of an order and product together.
+        heads = heads.groupBy("order_id").agg(F.map_from_entries(F.collect_list(F.struct(BATCH, "header"))).alias("headers"))
+        header = F.try_element_at("headers", batch)
+    else:
+        heads, header = heads.drop(BATCH), F.col("header")
     cats = categories.select(F.lower("name").alias("category_lc"), F.col("name").alias("category_name"),
                              F.col(BATCH).alias("category_batch"))
     prods = (products.select("product_id", F.lower("category").alias("category_lc"),
                              F.col(BATCH).alias("product_batch"))
              .join(cats, "category_lc", "left").drop("category_lc"))
+    product_reason = (F.when(F.col("product_batch").isNull() | (F.col("product_batch") > batch), F.lit("unknown_product"))
+                      .when(F.col("category_name").isNull() | (F.col("category_batch") > batch), F.lit("no_category")))
     # Orders come last: what is grouped by product above is then dealt anew, and a frequent product stays split.
-    joined = (lines_v.join(prods, "product_id", "left")
-                     .join(heads, ["order_id", BATCH], "left"))
-    batch = F.col(BATCH)
-    reason = (F.when(F.col("has_header").isNull(), F.lit("no_header"))
-               .when(F.col("sale_date").isNull(), F.lit("bad_date"))
-               .when(~calendar.contains(F.col("sale_date")), F.lit("outside_calendar"))
-               .when(F.col("customer_batch").isNull() | (F.col("customer_batch") > batch),
+    lines = (lines_v.join(prods, "product_id", "left").withColumn("product_reason", product_reason)
+             .drop("product_batch", "category_batch").withColumn("_loaded", F.lit(False)))
+    if loaded_pairs is not None:
+        # Pairs in the fact travel with the lines as rows of their own, so that lines are dealt by order only once.
+        loaded = loaded_pairs.select("order_id", "product_id", F.lit(True).alias("_loaded"))
+        lines = lines.unionByName(loaded, allowMissingColumns=True)
+    joined = lines.join(heads, "order_id", "left").withColumn("header", header)
+    reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
+               .when(F.col("header.sale_date").isNull(), F.lit("bad_date"))
+               .when(~calendar.contains(F.col("header.sale_date")), F.lit("outside_calendar"))
+               .when(F.col("header.customer_batch").isNull() | (F.col("header.customer_batch") > batch),
                      F.lit("unknown_customer"))
-               .when(F.col("product_batch").isNull() | (F.col("product_batch") > batch),
-                     F.lit("unknown_product"))
-               .when(F.col("category_name").isNull() | (F.col("category_batch") > batch),
-                     F.lit("no_category")))
+               .otherwise(F.col("product_reason")))
     unit_price = F.coalesce(F.col("unit_price"),
                             unit_price_from_total(F.col("total_price"), F.col("quantity")))
     classified = joined.select(
         "order_id",
-        F.col("header_customer_id").alias("customer_id"),
+        F.col("header.customer_id").alias("customer_id"),
         "product_id",
-        date_key(F.col("sale_date")).alias("date_key"),
+        date_key(F.col("header.sale_date")).alias("date_key"),
         F.col("category_name").alias("category"),
         "quantity",
         unit_price.alias("unit_price"),
         F.col("total_price").alias("line_total"),
-        "status",
+        F.col("header.status").alias("status"),
         "source_file",
         "line_no",
         "received_at",
         BATCH,
         reason.alias("reason"),
+        "_loaded",
     )
     skipped = F.lit(False)
-    if loaded_pairs is not None:
-        done = loaded_pairs.select("order_id", "product_id").distinct().withColumn("_loaded", F.lit(True))
-        classified = classified.join(done, ["order_id", "product_id"], "left")
-        skipped = skipped | F.col("_loaded").isNotNull()
-    if many_batches:
-        first = (classified.filter(F.col("reason").isNull())
-                 .groupBy("order_id", "product_id").agg(F.min(BATCH).alias("_first_batch")))
-        classified = classified.join(first, ["order_id", "product_id"], "left")
-        skipped = skipped | (F.col(BATCH) > F.col("_first_batch"))
+    if many_batches or loaded_pairs is not None:
+        # The earliest batch that enters the pair; pairs in the fact come before all batches.
+        entered = F.when(F.col("_loaded"), F.lit(EARLIER)).when(F.col("reason").isNull(), batch)
+        pair = Window.partitionBy("order_id", "product_id")
+        classified = classified.withColumn("_entered", F.min(entered).over(pair)).filter(~F.col("_loaded"))
+        skipped = F.coalesce(batch > F.col("_entered"), F.lit(False))
     outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                 .when(skipped, F.lit("skipped")).otherwise(F.lit("fact")))
-    return classified.withColumn("outcome", outcome).drop("_loaded", "_first_batch")
+    return classified.withColumn("outcome", outcome).drop("_loaded", "_entered")
 
 
 FACT_COLUMNS = ["order_id", "customer_id", "product_id", "date_key", "category", "quantity",

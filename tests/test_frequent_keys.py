@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from frames import customer, order, product, raw
@@ -79,6 +81,23 @@ def test_reference_checks_of_frequent_ids_are_split(spark, scratch_dir, large_ta
     assert _splits(broken) >= 2
 
 
+@pytest.mark.parametrize("many_batches", [True, False])
+def test_lines_are_dealt_by_order_once(spark, scratch_dir, large_tables, many_batches):
+    feeds = RawFeeds(raw(spark, "customers", [customer()]), raw(spark, "products", [product(str(i)) for i in range(1, 201)]),
+                     raw(spark, "orders", [order(str(i)) for i in range(1, 501)]), _lines(spark, 4_000))
+    spark.createDataFrame([(1, 1), (2, 2), (2, 2)], "order_id long, product_id long").write.parquet(f"{scratch_dir}/pairs")
+    existing = None if many_batches else spark.read.parquet(f"{scratch_dir}/pairs")
+    validated = contracts.validated_feeds(feeds)
+    empty = star.build_star(spark, validated)
+    lines = star.classify_lines(validated.order_lines, star.order_headers(validated.orders), empty.dim_customer, empty.dim_product,
+                                empty.dim_category, loaded_pairs=existing, many_batches=many_batches)
+    outcomes = [(r.order_id, r.product_id, r.outcome) for r in lines.collect()]
+    assert len(outcomes) == 4_000
+    done = set() if many_batches else {(1, 1), (2, 2)}
+    assert all((outcome == "skipped") == ((o, p) in done) for o, p, outcome in outcomes)
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, product_id", _final_plan(lines))
+
+
 def test_order_lines_are_not_sorted_before_their_shuffle(spark, large_tables):
     validated = contracts.validated_feeds(RawFeeds(*[raw(spark, f, []) for f in ("customers", "products", "orders")], _lines(spark, 1_200)))
     rows = star.with_batch(validated.order_lines).withColumns({"line_total": F.col("total_price"), "reason": F.lit(None).cast("string")})
