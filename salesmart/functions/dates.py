@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Default calendar of the date dimension.
 DEFAULT_CALENDAR_START = dt.date(2023, 1, 1)
@@ -16,7 +16,7 @@ DEFAULT_CALENDAR_END = dt.date(2026, 12, 31)
 
 def parse_iso_date(col: Column) -> Column:
     """A date written exactly as yyyy-MM-dd that names a real day; else null."""
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def date_key(col: Column) -> Column:

@@ -24,7 +24,7 @@ MONEY_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_integer(col: Column, to: DataType = LongType()) -> Column:
     """Parse text under the integer rule; null when it fails or overflows ``to``."""
     text = strip_ws(col)
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INTEGER_PATTERN), digits.try_cast(to))
 
 

@@ -79,7 +79,7 @@ def _parse(f: Field) -> list[Column]:
     t = F.col(_stripped(f))
     if f.kind in ("id", "int"):
         target = LongType() if f.kind == "id" else IntegerType()
-        digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
+        digits = F.substring_index(t, ".", 1)
         return [F.when(t.rlike(INTEGER_PATTERN), digits.try_cast(target)).alias(f.name)]
     if f.kind == "money":
         value = F.when(t.rlike(MONEY_PATTERN), t.try_cast(DecimalType(f.precision, 2)))
