@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_iso_date
 from salesmart.operators.first_wins import SOURCE_ORDER
 from salesmart.operators.star import customer_candidates
+from salesmart.session import deal
 
 CONTACT_COLUMNS = ["city", "email", "phone"]
 
@@ -86,11 +87,13 @@ def baskets(facts: DataFrame) -> DataFrame:
 def bought_together(baskets: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with how much more often than chance they do.
 
-    Pass written baskets, since they are read three times. Pairs are made within an order only,
-    which has few products, and are counted before the shuffle.
+    Pass written baskets, since they are read several times. Pairs are made within an order only,
+    which has few products, and are counted before the shuffle. Since most pairs are rare, a task
+    has to hold nearly all that it makes, so the orders of a task are bounded.
     """
-    pairs = (baskets.select("order_id", F.col("product_id").alias("product_a"))
-             .join(baskets.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+    dealt = deal(baskets, baskets.count(), "order_id")
+    pairs = (dealt.select("order_id", F.col("product_id").alias("product_a"))
+             .join(dealt.select("order_id", F.col("product_id").alias("product_b")), "order_id")
              .filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders")))
     products = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
     total = baskets.select(F.count_distinct("order_id")).scalar()

@@ -9,7 +9,7 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI casts, adaptive execution
 # with skew-join splitting (one product is on a tenth of all lines, one customer
@@ -61,6 +61,18 @@ def files_kept_open(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
+ROWS_PER_TASK = 500_000
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, by ``keys`` to so many tasks that each gets a bounded number.
+
+    Spark sizes tasks by compressed bytes. Rows of a few ids are so small that a task could get
+    many millions, and what it then groups or joins would grow with the input.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

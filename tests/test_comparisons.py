@@ -8,7 +8,7 @@ from itertools import combinations
 
 from frames import T0, customer, feeds, line, order, product
 
-from salesmart import jobs
+from salesmart import jobs, session
 from salesmart.operators import comparisons, contracts, normalized
 from salesmart.plans import store as store_plan
 from salesmart.plans import warehouse as wp
@@ -40,6 +40,13 @@ def test_bought_together_equals_counting_pairs(spark, small):
     assert all(abs(r.lift - r.orders * len(orders) / (r.orders_a * r.orders_b)) < 1e-9 * r.lift for r in got.values())
 
 
+def test_more_baskets_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    baskets = spark.range(1370).selectExpr("id div 2 as order_id", "id % 7 as product_id")
+    plan = comparisons.bought_together(baskets)._jdf.queryExecution().toString()
+    assert "hashpartitioning(order_id" in plan and ", 137)" in plan
+
+
 def test_store_differences_explain_the_revenue_gap(spark, small):
     rows = jobs.store_warehouse_differences(spark, small).collect()
     gap = sum((r.fact_amount or 0) - (r.store_amount or 0) for r in rows)
