@@ -105,9 +105,14 @@ def bought_together(baskets: DataFrame) -> DataFrame:
 
 
 def store_warehouse_differences(store_lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Orders and products that only the store or only the fact has, or whose units or amounts differ."""
+    """Orders and products that only the store or only the fact has, or whose units or amounts differ.
+
+    Pass written ``store_lines``, since they are counted first; the fact has about as many rows.
+    """
+    n = store_lines.count()
+
     def sums(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("order_id", "product_id").agg(
+        return deal(rows, n, "order_id", "product_id").groupBy("order_id", "product_id").agg(
             F.sum("quantity").alias(f"{side}_units"), F.sum("line_total").cast("decimal(22,2)").alias(f"{side}_amount"))
 
     both = sums(store_lines, "store").join(sums(facts, "fact"), ["order_id", "product_id"], "full")

@@ -47,6 +47,15 @@ def test_more_baskets_are_dealt_to_more_tasks(spark, monkeypatch):
     assert "hashpartitioning(order_id" in plan and ", 137)" in plan
 
 
+def test_more_store_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    lines = spark.range(1370).selectExpr("id as order_id", "id % 7 as product_id", "1 as quantity", "2.50 as line_total")
+    differences = comparisons.store_warehouse_differences(lines, lines)
+    plan = differences._jdf.queryExecution().toString()
+    assert "hashpartitioning(order_id" in plan and ", 137)" in plan
+    assert differences.isEmpty()
+
+
 def test_store_differences_explain_the_revenue_gap(spark, small):
     rows = jobs.store_warehouse_differences(spark, small).collect()
     gap = sum((r.fact_amount or 0) - (r.store_amount or 0) for r in rows)
