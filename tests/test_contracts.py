@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_connection
 from frames import customer, line, order, product, raw
+from salesmart.functions.numbers import parse_int, parse_money
 from salesmart.operators import contracts, expected_sql
 from salesmart.sources.tables import read_feeds
 
@@ -43,6 +44,22 @@ def test_order_line_rules(spark):
     assert str(parsed["total_price"]) == "12.35"
 
 
+def test_odd_spellings_follow_the_number_rules(spark):
+    texts = ["7", "+7", "07", "7.0", "7.", " 7 ", "\u20037", "\x7f7", "7d", "-7", "-0", "0", "1e3", "12.3", "12.30", "12.345", "-0.001", "-0.00",
+             "99999999.995", "2147483648", "NaN", "", None]
+    df = raw(spark, "order_lines", [line(qty=t, total=t, unit=t) for t in texts])
+    got = [(r.quantity, r.total_price, r.unit_price) for r in contracts.check(df, "order_lines").orderBy("line_no").collect()]
+    rules = df.orderBy("line_no").select(parse_int(F.col("quantity")), parse_money(F.col("total_price"), 12), parse_money(F.col("unit_price"), 10))
+    assert got == [tuple(r) for r in rules.collect()]
+
+
+def test_checks_stay_in_generated_code(spark, small):
+    lines = spark.read.parquet(f"{small}/raw_order_lines.parquet")
+    plan = contracts.judge(lines, "order_lines")._jdf.queryExecution().executedPlan().toString()
+    steps = [step for step in plan.splitlines() if "Project" in step]
+    assert steps and all("*(" in step for step in steps)
+
+
 def test_rejected_reasons_are_sorted_column_names(spark):
     rows = [line(oid="x", qty="0", total="bad")]
     out = contracts.quarantine(raw(spark, "order_lines", rows), "order_lines").first()
